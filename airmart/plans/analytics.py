@@ -20,7 +20,11 @@ from airmart.plans.reports.bookings import booked_tickets
 from airmart.plans.reports.oracle import with_views
 from airmart.sources.model import load_model
 
-GRACE = F.expr("INTERVAL 15 MINUTES")
+
+
+def grace(minutes: int = 15) -> Column:
+    """An interval of ``minutes`` to compare times with."""
+    return F.expr(f"INTERVAL {int(minutes)} MINUTES")
 
 
 def _count_if(cond: Column) -> Column:
@@ -55,7 +59,7 @@ def daily_operations_summary(flights: DataFrame, legs: DataFrame) -> DataFrame:
     """Per scheduled day: flights, cancellations, arrivals, punctual departures, legs, revenue."""
     per_flight = flights.join(legs_per_flight(legs), "flight_id", "left")
     punctual = (F.col("actual_departure").isNotNull()
-                & (F.col("actual_departure") <= F.col("scheduled_departure") + GRACE))
+                & (F.col("actual_departure") <= F.col("scheduled_departure") + grace()))
     return per_flight.groupBy(F.to_date("scheduled_departure").alias("day")).agg(
         F.count("*").alias("flights"),
         _count_if(F.col("status") == "Cancelled").alias("cancelled"),
@@ -84,11 +88,11 @@ def airport_daily_traffic(flights: DataFrame) -> DataFrame:
 
 def on_time_performance_by_flight_no(flights: DataFrame, grace_minutes: int = 15) -> DataFrame:
     """Per flight number: arrived flights and the share within ``grace_minutes`` of schedule."""
-    grace = F.expr(f"INTERVAL {int(grace_minutes)} MINUTES")
+    allowed = grace(grace_minutes)
     done = flights.where(arrived() & F.col("actual_arrival").isNotNull())
     return (done.groupBy("flight_no").agg(
         F.count("*").alias("arrived"),
-        _count_if(F.col("actual_arrival") <= F.col("scheduled_arrival") + grace).alias("on_time"))
+        _count_if(F.col("actual_arrival") <= F.col("scheduled_arrival") + allowed).alias("on_time"))
         .withColumn("on_time_share", F.col("on_time") / F.col("arrived")))
 
 

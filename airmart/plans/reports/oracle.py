@@ -30,6 +30,8 @@ tf AS (SELECT DISTINCT * FROM ticket_flights)
 def with_views(body: str) -> str:
     """Prefix a statement with the shared views; ``body`` may add CTEs after a comma."""
     body = body.strip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        return "WITH RECURSIVE " + VIEWS_CTE + ",\n" + body[15:]
     if body.upper().startswith("WITH "):
         return "WITH " + VIEWS_CTE + ",\n" + body[5:]
     return "WITH " + VIEWS_CTE + "\n" + body
