@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmart.sources.schemas import MAY_REPEAT, TABLE_SCHEMAS
+from airmart.sources.schemas import REPEAT_KEYS, TABLE_SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -77,8 +77,14 @@ class AirlineModel:
         return df
 
     def clean(self, name: str) -> DataFrame:
+        """The table with one copy of each row.
+
+        De-duplicating on the key lets Catalyst prune the columns a report does
+        not read (the long contact texts, say) before the shuffle.
+        """
         df = self.raw(name)
-        return df.distinct() if name in MAY_REPEAT else df
+        key = REPEAT_KEYS.get(name)
+        return df.dropDuplicates(list(key)) if key else df
 
     @cached_property
     def airports(self) -> DataFrame:

@@ -45,6 +45,12 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "ticket_flights": TICKET_FLIGHTS,
 }
 
-# Tables whose extracts may carry exact repeated rows; the reports count each
-# such row once.  The other four are keyed and arrive without repeats.
-MAY_REPEAT = ("bookings", "tickets", "ticket_flights")
+# Tables whose extracts may carry exact repeated rows, with their keys.  Rows
+# that agree on the key are copies of each other, so keeping one row per key
+# is the same as keeping one copy of each row, and it hashes only the key.
+# The other four tables are keyed and arrive without repeats.
+REPEAT_KEYS: dict[str, tuple[str, ...]] = {
+    "bookings": ("book_ref",),
+    "tickets": ("ticket_no",),
+    "ticket_flights": ("ticket_no", "flight_id"),
+}
