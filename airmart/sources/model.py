@@ -25,23 +25,31 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
+# Columns found at each checked location, so a series of jobs in one process
+# checks every extract once.
+_CHECKED: dict[tuple[str, str], frozenset[str]] = {}
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                strict: bool = True) -> DataFrame:
     """Read one raw table with its declared schema.
 
     With ``strict`` the file's own schema is checked first, so a missing
-    column fails loudly instead of turning into a column of NULLs.  Only the
-    file footer is read for that check.
+    column fails loudly instead of turning into a column of NULLs.  Only a
+    file footer is read for that check, once per location and process.
     """
     schema = TABLE_SCHEMAS[name]
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
     if strict:
-        found = set(reader.load(path).columns)
+        found = _CHECKED.get((fmt, path))
+        if found is None:
+            found = frozenset(reader.load(path).columns)
         missing = [f.name for f in schema.fields if f.name not in found]
         if missing:
             raise MissingColumnError(f"{name} at {path} lacks columns {missing}")
+        _CHECKED[(fmt, path)] = found
     return reader.schema(schema).load(path)
 
 
