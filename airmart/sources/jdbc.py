@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 def read_jdbc(spark: SparkSession, url: str, table: str, user: str | None = None,
               password: str | None = None, driver: str | None = None,
               partition_column: str | None = None, num_partitions: int | None = None,
+              bounds: tuple[int, int] | None = None, quote: str = '"',
               fetchsize: int = 10_000, options: dict[str, str] | None = None) -> DataFrame:
-    """Read ``table`` whole; with ``partition_column`` as ``num_partitions`` range reads."""
+    """Read ``table`` whole; with ``partition_column`` as ``num_partitions`` range reads.
+
+    ``bounds`` (lowest, highest value of the column) skip the bounds query;
+    ``quote`` is the database's identifier quote (standard SQL: ``"``).
+    """
     props = {"fetchsize": str(fetchsize), **(options or {})}
     if user is not None:
         props["user"] = user
@@ -23,11 +28,14 @@ def read_jdbc(spark: SparkSession, url: str, table: str, user: str | None = None
     if driver is not None:
         props["driver"] = driver
     if partition_column and num_partitions and num_partitions > 1:
-        bounds = spark.read.jdbc(
-            url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
-                 f"FROM {table}) bounds", properties=props).first()
-        if bounds is not None and bounds[0] is not None:
-            return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(bounds[0]),
+        column = f"{quote}{partition_column}{quote}"
+        if bounds is None:
+            row = spark.read.jdbc(
+                url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds",
+                properties=props).first()
+            bounds = (row[0], row[1]) if row is not None and row[0] is not None else None
+        if bounds is not None:
+            return spark.read.jdbc(url, table, column=column, lowerBound=int(bounds[0]),
                                    upperBound=int(bounds[1]) + 1, numPartitions=num_partitions,
                                    properties=props)
     return spark.read.jdbc(url, table, properties=props)
