@@ -17,7 +17,7 @@ from airmart.functions.status import arrived, flown, not_cancelled
 from airmart.operators.groups import multiset_signature
 from airmart.operators.ranking import top_k_with_ties
 from airmart.plans.reports.bookings import booked_tickets
-from airmart.plans.reports.oracle import with_views
+from airmart.plans.reports.statements import with_views
 from airmart.sources.model import load_model
 
 

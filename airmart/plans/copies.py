@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airmart.functions.calendar import report_date
-from airmart.plans.reports.oracle import with_views
+from airmart.plans.reports.statements import with_views
 from airmart.plans.views import FLIGHTS_VIEW_COLUMNS
 from airmart.session import run_location, shared_dir
 from airmart.sinks.tables import is_location, read_target

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmart.functions.durations import fractional_minutes_between
-from airmart.plans.reports.oracle import with_views
+from airmart.plans.reports.statements import with_views
 from airmart.sources.model import load_model
 
 # HyperLogLog precision: 2^14 registers give a relative standard error of

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airmart.operators.graph import connected_components, shortest_hops
 from airmart.plans.reports.network import DEFAULT_ORIGIN
-from airmart.plans.reports.oracle import with_views
+from airmart.plans.reports.statements import with_views
 from airmart.sources.model import load_model
 
 

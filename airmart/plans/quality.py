@@ -1,6 +1,6 @@
 """Data-quality jobs: rule-break counts, anomaly lists, orphans and a quarantine.
 
-Every check runs on distinct rows, so an exact repeat is one row.  Reference
+Every check runs on distinct rows, so an exact repeat is one row.  Foreign-key
 checks are anti/left joins on keys; the dimension sides (airports,
 aircrafts) are small and broadcast by Catalyst's size check, the fact sides
 (tickets, legs) meet in sort-merge joins, and the skew of the hot flight is
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmart.functions.status import KNOWN_STATUSES, known_status
-from airmart.plans.reports.oracle import with_views
+from airmart.plans.reports.statements import with_views
 from airmart.session import run_location
 from airmart.sinks.tables import read_target, write_table
 from airmart.sources.model import AirlineModel, load_model

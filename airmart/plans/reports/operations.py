@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airmart.functions.calendar import as_date, day_range, month_range, report_date, within
 from airmart.functions.status import arrived, flown, not_cancelled
 from airmart.operators.ranking import extreme_with_ties, top_k, top_k_with_ties
-from airmart.plans.reports.oracle import with_views
+from airmart.plans.reports.statements import with_views
 from airmart.sources.model import load_model
 
 # The classic parameters: origins, the day and the month the reports ask about.

@@ -1,4 +1,4 @@
-"""Shared SQL building blocks for the reports' cross-check statements.
+"""Shared SQL building blocks for the statements that cross-check the jobs.
 
 The statements run over the raw tables registered under their own names, so
 they remove exact repeats themselves, and they build flights_view the same
