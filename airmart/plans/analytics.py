@@ -225,12 +225,12 @@ def flight_durations_text(flights_v: DataFrame) -> DataFrame:
 
 def run_aircraft_type_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return aircraft_type_utilization(m.aircrafts, m.flights_view, m.ticket_flights)
+    return aircraft_type_utilization(m.aircrafts, m.flights_view, m.leg_amounts)
 
 
 def run_daily_operations_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return daily_operations_summary(m.flights, m.ticket_flights)
+    return daily_operations_summary(m.flights, m.leg_amounts)
 
 
 def run_airport_daily_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,7 +248,7 @@ def run_fare_class_revenue_by_month(spark: SparkSession, source_dir: str) -> Dat
 
 def run_city_pair_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return city_pair_traffic(m.flights_view, m.ticket_flights)
+    return city_pair_traffic(m.flights_view, m.leg_amounts)
 
 
 def run_hub_cities_by_degree(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,32 +257,32 @@ def run_hub_cities_by_degree(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_passenger_travel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return passenger_travel_profile(m.tickets, m.ticket_flights, m.flights_view)
+    return passenger_travel_profile(m.ticket_owners, m.leg_amounts, m.flights_view)
 
 
 def run_route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return route_performance(m.flights, m.ticket_flights)
+    return route_performance(m.flights, m.leg_amounts)
 
 
 def run_flight_load_factor(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return flight_load_factor(m.flights, m.ticket_flights, m.seats)
+    return flight_load_factor(m.flights, m.leg_keys, m.seats)
 
 
 def run_overbooked_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return overbooked_flights(m.flights, m.ticket_flights, m.seats)
+    return overbooked_flights(m.flights, m.table("ticket_flights", "fare_conditions"), m.seats)
 
 
 def run_top_passengers_by_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return top_passengers_by_legs(m.ticket_flights, m.tickets, m.flights)
+    return top_passengers_by_legs(m.leg_keys, m.ticket_owners, m.flights)
 
 
 def run_repeated_party_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return repeated_party_rosters(m.bookings, m.tickets)
+    return repeated_party_rosters(m.booking_refs, m.ticket_owners)
 
 
 def run_flight_durations_text(spark: SparkSession, source_dir: str) -> DataFrame:

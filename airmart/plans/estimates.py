@@ -90,7 +90,7 @@ def run_approx_delay_quantiles_by_airport(spark: SparkSession, source_dir: str)
 
 def run_approx_frequent_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return approx_frequent_passengers(m.tickets, m.ticket_flights)
+    return approx_frequent_passengers(m.ticket_owners, m.leg_keys)
 
 
 # Exact values the estimates approximate.

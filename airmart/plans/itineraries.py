@@ -61,17 +61,17 @@ def round_trip_tickets(legs: DataFrame, flights_v: DataFrame) -> DataFrame:
 
 def run_ticket_itineraries(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return ticket_itineraries(m.ticket_flights, m.flights_view)
+    return ticket_itineraries(m.leg_keys, m.flights_view)
 
 
 def run_tight_connections(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return tight_connections(m.ticket_flights, m.flights_view)
+    return tight_connections(m.leg_keys, m.flights_view)
 
 
 def run_round_trip_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return round_trip_tickets(m.ticket_flights, m.flights_view)
+    return round_trip_tickets(m.leg_keys, m.flights_view)
 
 
 _ORDERED = """

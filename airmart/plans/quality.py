@@ -211,7 +211,7 @@ def run_flight_time_anomalies(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_orphan_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return orphan_tickets(m.tickets, m.bookings)
+    return orphan_tickets(m.ticket_owners, m.booking_refs)
 
 
 def run_bookings_without_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,12 +225,13 @@ def run_flights_without_passengers(spark: SparkSession, source_dir: str) -> Data
 
 
 def run_passenger_identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return passenger_identity_conflicts(load_model(spark, source_dir).tickets)
+    return passenger_identity_conflicts(
+        load_model(spark, source_dir).table("tickets", "passenger_id", "passenger_name"))
 
 
 def run_booking_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return booking_total_mismatch(m.bookings, m.tickets, m.ticket_flights)
+    return booking_total_mismatch(m.bookings, m.ticket_owners, m.leg_amounts)
 
 
 def run_quarantine_orphan_legs(spark: SparkSession, source_dir: str,

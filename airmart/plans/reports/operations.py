@@ -122,12 +122,12 @@ def run_destinations_on_day_moscow_actual(spark: SparkSession, source_dir: str)
 
 def run_top_revenue_flight(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return top_revenue_flight(m.flights, m.ticket_flights)
+    return top_revenue_flight(m.flights, m.leg_amounts)
 
 
 def run_top_revenue_flights_with_ties(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return top_revenue_flight(m.flights, m.ticket_flights, keep_ties=True)
+    return top_revenue_flight(m.flights, m.leg_amounts, keep_ties=True)
 
 
 def run_quietest_days(spark: SparkSession, source_dir: str) -> DataFrame:

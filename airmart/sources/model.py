@@ -85,14 +85,28 @@ class AirlineModel:
         return df
 
     def clean(self, name: str) -> DataFrame:
-        """The table with one copy of each row.
+        """The table with one copy of each row."""
+        df = self.raw(name)
+        return df.distinct() if name in REPEAT_KEYS else df
+
+    def table(self, name: str, *columns: str) -> DataFrame:
+        """The key and ``columns`` of a table, one copy of each row.
 
-        De-duplicating on the key lets Catalyst prune the columns a report does
-        not read (the long contact texts, say) before the shuffle.
+        Rows that agree on the key are copies, so the distinct projection has
+        exactly one row per row of the clean table.  Projecting first means
+        the de-duplicating shuffle carries and hashes only what the job reads
+        (not the long contact texts, say), and two jobs asking for the same
+        columns share one plan that Spark can reuse.
         """
-        df = self.raw(name)
-        key = REPEAT_KEYS.get(name)
-        return df.dropDuplicates(list(key)) if key else df
+        if not columns:
+            return self.clean(name)
+        key = REPEAT_KEYS.get(name, ())
+        df = self.raw(name).select(*dict.fromkeys([*key, *columns]))
+        return df.distinct() if key else df
+
+    def keys(self, name: str) -> DataFrame:
+        """Key values of a table, repeats kept: enough for semi- and anti-joins."""
+        return self.raw(name).select(*REPEAT_KEYS.get(name, ()))
 
     @cached_property
     def airports(self) -> DataFrame:
@@ -122,6 +136,28 @@ class AirlineModel:
     def ticket_flights(self) -> DataFrame:
         return self.clean("ticket_flights")
 
+    # Projections the jobs share; one object each, so plans that read the
+    # same projection reuse one de-duplicating exchange.
+    @cached_property
+    def booking_refs(self) -> DataFrame:
+        return self.keys("bookings")
+
+    @cached_property
+    def ticket_owners(self) -> DataFrame:
+        return self.table("tickets", "book_ref", "passenger_id")
+
+    @cached_property
+    def ticket_people(self) -> DataFrame:
+        return self.table("tickets", "passenger_id", "passenger_name", "contact_data")
+
+    @cached_property
+    def leg_keys(self) -> DataFrame:
+        return self.table("ticket_flights", "ticket_no")
+
+    @cached_property
+    def leg_amounts(self) -> DataFrame:
+        return self.table("ticket_flights", "amount")
+
     @cached_property
     def flights_view(self) -> DataFrame:
         from airmart.plans.views import flights_view
