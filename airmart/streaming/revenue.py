@@ -1,24 +1,29 @@
 """Running passenger counts and fare revenue per flight while legs stream in.
 
 Legs are de-duplicated on (ticket_no, flight_id) with streaming state that
-never expires, because a repeated leg may arrive arbitrarily late; the state
-store (RocksDB on a cluster) holds one key per leg.  The running totals are
-emitted in update mode and appended to a changelog table, one partition per
-micro-batch.  A replayed batch overwrites its own partition, so the sink is
-exactly-once; the current total of a flight is its row from the latest
-batch.
+never expires, because a repeated leg may arrive arbitrarily late; on a
+cluster the RocksDB state store keeps that state on local disk with
+checkpointed changelogs.  The running totals of the flights a micro-batch
+touched are emitted in update mode and upserted into a table keyed by
+flight_id.  The table is partitioned by a hash bucket of the key, so a batch
+rewrites only the buckets it touched, and rewriting a bucket with the same
+totals changes nothing: a replayed batch leaves the table as it was.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
-from airmart.session import run_location
+from airmart.session import run_location, shared_dir
 from airmart.sources.schemas import TICKET_FLIGHTS
 
-BATCH_COLUMN = "batch_id"
+BUCKET_COLUMN = "bucket"
+BUCKETS = 64
+TOTALS_SCHEMA = "flight_id bigint, legs bigint, revenue decimal(20,2), bucket int"
 
 
 def running_flight_revenue(legs: DataFrame) -> DataFrame:
@@ -28,12 +33,33 @@ def running_flight_revenue(legs: DataFrame) -> DataFrame:
         F.count("*").alias("legs"), F.sum("amount").cast("decimal(20,2)").alias("revenue"))
 
 
-def _append_batch(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(target))
-    return write
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def upsert_totals(spark: SparkSession, updates: DataFrame, target: str,
+                  buckets: int = BUCKETS) -> None:
+    """Replace the rows of ``updates``' flights in the keyed totals table at ``target``."""
+    shared_dir(spark)
+    updates = updates.withColumn(BUCKET_COLUMN, _bucket("flight_id", buckets)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        # At most ``buckets`` small integers: the partitions this batch rewrites.
+        touched = [r[0] for r in updates.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
+            return
+        try:
+            previous = spark.read.schema(TOTALS_SCHEMA).parquet(target)
+            previous.columns
+        except AnalysisException:
+            previous = spark.createDataFrame([], TOTALS_SCHEMA)
+        kept = (previous.where(F.col(BUCKET_COLUMN).isin(touched))
+                .join(updates.select("flight_id"), "flight_id", "left_anti"))
+        merged = updates.select(*previous.columns).unionByName(kept).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COLUMN).parquet(target))
+    finally:
+        updates.unpersist()
 
 
 def start_flight_revenue_stream(spark: SparkSession, source_path: str, target: str,
@@ -50,7 +76,8 @@ def start_flight_revenue_stream(spark: SparkSession, source_path: str, target: s
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     totals = running_flight_revenue(reader.parquet(source_path))
-    writer = (totals.writeStream.outputMode("update").foreachBatch(_append_batch(target))
+    writer = (totals.writeStream.outputMode("update")
+              .foreachBatch(lambda batch, _: upsert_totals(spark, batch, target))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -60,11 +87,8 @@ def start_flight_revenue_stream(spark: SparkSession, source_path: str, target: s
 
 
 def current_flight_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """The latest running total of every flight in the changelog."""
-    log = spark.read.parquet(target)
-    latest = F.max_by(F.struct("legs", "revenue"), F.col(BATCH_COLUMN))
-    return log.groupBy("flight_id").agg(latest.alias("t")).select(
-        "flight_id", F.col("t.legs").alias("legs"), F.col("t.revenue").alias("revenue"))
+    """The totals table: one row per flight seen so far."""
+    return spark.read.schema(TOTALS_SCHEMA).parquet(target).drop(BUCKET_COLUMN)
 
 
 def run_flight_revenue_stream(spark: SparkSession, source_dir: str,

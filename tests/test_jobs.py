@@ -137,9 +137,11 @@ def test_quarantine_splits_legs_without_overlap(spark, odd_dir, tmp_dir):
     assert both == bag(m.raw("ticket_flights").distinct().collect())
 
 
-def _split_files(spark, rows, schema_name, folder, parts):
+def _split_files(spark, rows, schema_name, folder, parts, only=None):
     os.makedirs(folder, exist_ok=True)
     for i in range(parts):
+        if only is not None and i not in only:
+            continue
         chunk = rows[i::parts]
         frame(spark, schema_name, chunk).coalesce(1).write.parquet(f"{folder}/part{i:02d}")
     return f"{folder}/part*"
@@ -148,13 +150,16 @@ def _split_files(spark, rows, schema_name, folder, parts):
 def test_revenue_stream_survives_restart_and_counts_late_repeats_once(spark, tmp_dir):
     legs = [leg(f"t{i}", i % 5, "100.00" if i % 7 else None) for i in range(40)]
     legs += [legs[3], legs[11]]  # the same legs again, arriving late
-    source = _split_files(spark, legs, "ticket_flights", f"{tmp_dir}/in", 6)
+    # The first three files arrive, the job stops, three more arrive, the job restarts.
+    source = _split_files(spark, legs, "ticket_flights", f"{tmp_dir}/in", 6, only={0, 1, 2})
     target, cp = f"{tmp_dir}/totals", f"{tmp_dir}/cp"
     q = revenue.start_flight_revenue_stream(spark, source, target, cp, max_files_per_trigger=2)
     q.awaitTermination()
+    _split_files(spark, legs, "ticket_flights", f"{tmp_dir}/in", 6, only={3, 4, 5})
     q = revenue.start_flight_revenue_stream(spark, source, target, cp, max_files_per_trigger=2)
     q.awaitTermination()
     got = bag(revenue.current_flight_revenue(spark, target).collect())
+    assert len(got) == len({r[0] for r in got})
     distinct = frame(spark, "ticket_flights", legs).dropDuplicates(["ticket_no", "flight_id"])
     want = bag(distinct.groupBy("flight_id").agg(F.count("*"), F.sum("amount")).collect())
     assert got == want
@@ -164,9 +169,10 @@ def test_departures_stream_counts_late_rows_in_their_day(spark, tmp_dir):
     rows = [flight(i, sched_dep=dt.datetime(2026, 5, 1 + i % 3, 8)) for i in range(12)]
     rows.append(flight(50, sched_dep=dt.datetime(2026, 5, 1, 9)))  # a late row for day one
     rows.append(flight(51, status="Cancelled", act_delay_h=None))
-    source = _split_files(spark, rows, "flights", f"{tmp_dir}/in", 4)
+    source = _split_files(spark, rows, "flights", f"{tmp_dir}/in", 4, only={0, 1})
     target, cp = f"{tmp_dir}/counts", f"{tmp_dir}/cp"
     departures.start_departures_stream(spark, source, target, cp).awaitTermination()
+    _split_files(spark, rows, "flights", f"{tmp_dir}/in", 4, only={2, 3})
     departures.start_departures_stream(spark, source, target, cp).awaitTermination()
     got = {r.day: r.departures for r in spark.read.parquet(target).collect()}
     assert got == {dt.date(2026, 5, 1): 5, dt.date(2026, 5, 2): 4, dt.date(2026, 5, 3): 4}
