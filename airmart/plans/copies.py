@@ -13,12 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from airmart.functions.calendar import report_date
 from airmart.plans.reports.statements import with_views
 from airmart.plans.views import FLIGHTS_VIEW_COLUMNS
 from airmart.session import run_location, shared_dir
 from airmart.sinks.tables import is_location, read_target
+from airmart.sources.jdbc import read_jdbc
 from airmart.sources.model import load_model
 from airmart.sources.schemas import SEATS
 
@@ -38,26 +40,30 @@ FLIGHTS_COPY_SCHEMA = T.StructType([
 ])
 
 
-def _writer(df: DataFrame, fmt: str):
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "hive":
-        # Hive text tables need no extra options; the session needs Hive support.
-        return writer
-    return writer
-
-
 def copy_table_snapshot(source: DataFrame, target: str, fmt: str = "parquet") -> None:
     """Replace ``target`` with exactly the rows of ``source``: nothing filtered or changed.
 
-    ``fmt="hive"`` writes a Hive-format catalog table (needs Hive support).
+    ``fmt="hive"`` writes a Hive-format catalog table (the session needs Hive
+    support); any file format writes a catalog table or a storage location.
     """
-    writer = _writer(source, fmt)
+    writer = source.write.mode("overwrite").format(fmt)
     if is_location(target):
         writer.save(target)
     else:
         writer.saveAsTable(target)
 
 
+def copy_jdbc_table(spark: SparkSession, url: str, table: str, target: str,
+                    user: str | None = None, password: str | None = None,
+                    driver: str | None = None, fmt: str = "parquet",
+                    partition_column: str | None = None,
+                    num_partitions: int | None = None) -> None:
+    """Copy a relation of the operational database whole into a warehouse table."""
+    source = read_jdbc(spark, url, table, user=user, password=password, driver=driver,
+                       partition_column=partition_column, num_partitions=num_partitions)
+    copy_table_snapshot(source, target, fmt)
+
+
 def with_departure_date(flights_v: DataFrame, source_tz: str = "UTC",
                         report_tz: str = "UTC") -> DataFrame:
     """flights_view rows plus the calendar date of the actual departure (NULL if none)."""
@@ -116,23 +122,51 @@ def merge_flights(previous: DataFrame, current: DataFrame) -> DataFrame:
         kept.select(*FLIGHTS_COPY_SCHEMA.names))
 
 
+def staging_location(target: str) -> str:
+    """Where the upsert keeps its last complete merged copy, beside ``target``."""
+    return f"{target.rstrip('/')}__merged"
+
+
+def _complete(spark: SparkSession, location: str) -> bool:
+    """Whether a write to ``location`` committed (Spark leaves a _SUCCESS marker)."""
+    try:
+        spark.read.text(f"{location}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def upsert_flights_copy(spark: SparkSession, current: DataFrame, target: str,
                         fmt: str = "parquet") -> None:
-    """Merge a new extract (flights_view rows plus date) into the partitioned copy.
+    """Merge a new extract (flights_view rows plus date) into the partitioned copy at ``target``.
+
+    Two phases make a stop at any point safe to rerun:
+
+    1. previous copy + extract are merged and written to a staging copy beside
+       the target.  The merge reads the staging copy when its last write
+       committed, else the target; the merged rows are checkpointed to the
+       shared folder first, so writing can replace what was read.
+    2. the target is replaced whole from the staging copy.
 
-    The merged rows are checkpointed to the shared folder first: that cuts
-    the plan's dependence on the table being replaced, so the copy can be
-    overwritten whole.  A row whose date changed lands in its new partition
-    and no stale partition survives.
+    A stop in phase 1 leaves the staging copy without its commit marker and
+    the target as it was, so the rerun starts from the target.  A stop in
+    phase 2 leaves a committed staging copy, which the rerun starts from.
+    Either way the rerun ends with the same table.  A row whose date changed
+    lands in its new partition and no stale partition survives.
     """
+    if not is_location(target):
+        raise ValueError("the flights copy upsert writes to a storage location")
     shared_dir(spark)
+    staging = staging_location(target)
+    source = staging if _complete(spark, staging) else target
     try:
-        previous = read_flights_copy(spark, target, fmt)
-        previous.schema  # resolves now: a missing copy is an empty one
-    except Exception:
+        previous = read_flights_copy(spark, source, fmt)
+        previous.columns
+    except AnalysisException:
         previous = spark.createDataFrame([], FLIGHTS_COPY_SCHEMA)
     merged = merge_flights(previous, current).checkpoint(eager=True)
-    write_flights_copy(merged, target, fmt)
+    write_flights_copy(merged, staging, fmt)
+    write_flights_copy(read_flights_copy(spark, staging, fmt), target, fmt)
 
 
 def run_copy_seats_snapshot(spark: SparkSession, source_dir: str,

@@ -65,11 +65,10 @@ def test_jdbc_copy_of_seats_replaces_whole_table(spark, small_dir, tmp_dir):
     driver = "org.apache.derby.jdbc.EmbeddedDriver"
     seats = load_model(spark, small_dir).raw("seats")
     seats.write.jdbc(url, "seats", properties={"driver": driver})
-    source = read_jdbc(spark, url, "seats", driver=driver)
     target = f"{tmp_dir}/seats_copy"
     spark.createDataFrame([("ZZZ", "99Z", "Economy")], seats.schema).write.parquet(target)
-    copies.copy_table_snapshot(source, target)
-    copies.copy_table_snapshot(source, target)
+    copies.copy_jdbc_table(spark, url, "seats", target, driver=driver)
+    copies.copy_jdbc_table(spark, url, "seats", target, driver=driver)
     assert bag(spark.read.parquet(target).collect()) == bag(seats.collect())
 
 
@@ -125,6 +124,23 @@ def test_upsert_moves_changed_rows_and_is_idempotent(spark, tmp_dir):
     assert bag(copies.read_flights_copy(spark, target).collect()) == bag(after)
 
 
+def test_upsert_rerun_after_stop_in_publish_phase(spark, tmp_dir):
+    """A committed staging copy and a half-written target: the rerun restores the table."""
+    target = f"{tmp_dir}/flights_copy"
+    first = copies.with_departure_date(_copy_model(spark, [1, 2]).flights_view)
+    copies.upsert_flights_copy(spark, first, target)
+    aps = [airport("AAA", "A"), airport("BBB", "B")]
+    update = copies.with_departure_date(model(spark, airports=aps, flights=[
+        flight(7, "AAA", "BBB", sched_dep=dt.datetime(2026, 5, 9, 9))]).flights_view)
+    staging = copies.staging_location(target)
+    merged = copies.merge_flights(copies.read_flights_copy(spark, staging), update).collect()
+    copies.write_flights_copy(spark.createDataFrame(merged, copies.FLIGHTS_COPY_SCHEMA), staging)
+    # Stop during the publish phase: the target holds only part of the rows.
+    copies.write_flights_copy(spark.createDataFrame(merged[:1], copies.FLIGHTS_COPY_SCHEMA), target)
+    copies.upsert_flights_copy(spark, update, target)
+    assert bag(copies.read_flights_copy(spark, target).collect()) == bag(merged)
+
+
 def test_quarantine_splits_legs_without_overlap(spark, odd_dir, tmp_dir):
     m = load_model(spark, odd_dir)
     quality.quarantine_orphan_legs(m.ticket_flights, m.raw("tickets"), m.flights,
