@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,21 +15,62 @@ def multiset_signature(df: DataFrame, key: str, member: str, out: str = "members
     """Per ``key``, its members as a sorted array, duplicates kept.
 
     Two groups have equal signatures exactly when they hold the same multiset
-    of members, whatever the row order.  A group is one booking's tickets, so
-    the array is as long as the party.
+    of members, whatever the row order.  The array is as long as the group;
+    use :func:`repeated_multisets` to build it only where it is needed.
     """
     return df.groupBy(key).agg(F.array_sort(F.collect_list(member)).alias(out))
 
 
+def _chunks(h: Column) -> list[Column]:
+    """A 64-bit hash as four 16-bit numbers, so sums of billions cannot overflow."""
+    return [F.shiftrightunsigned(h, 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
+
+
+def multiset_hash(df: DataFrame, key: str, member: str) -> DataFrame:
+    """Per ``key``: its size and a 128-bit order-free hash of its multiset of members.
+
+    The hash of a multiset is the sum of its members' hashes (in 16-bit
+    chunks), so it is built by a combinable aggregate: a group holding a
+    third of all rows is summed on the map side like any other.  Equal
+    multisets have equal hashes; unequal ones collide with negligible chance,
+    and :func:`repeated_multisets` confirms every match exactly.
+    """
+    m = F.col(member)
+    parts = _chunks(F.xxhash64(m)) + _chunks(F.xxhash64(F.concat(m, F.lit("\u0001"))))
+    aggs = [F.sum(c).alias(f"_h{i}") for i, c in enumerate(parts)]
+    return df.where(m.isNotNull()).groupBy(key).agg(F.count(m).alias("_size"), *aggs)
+
+
+def repeated_multisets(df: DataFrame, key: str, member: str, out: str = "members",
+                       keys: DataFrame | None = None, min_holders: int = 2) -> DataFrame:
+    """``key, out`` for the groups whose multiset of members some other group repeats.
+
+    Groups are first matched on :func:`multiset_hash`; only groups whose hash
+    occurs ``min_holders`` or more times become candidates, and only their
+    members are gathered into sorted arrays.  Callers group on the exact
+    arrays, so a hash collision can only add a candidate, never a wrong match.
+    ``keys`` optionally restricts the groups considered.
+    """
+    hashes = multiset_hash(df, key, member)
+    if keys is not None:
+        hashes = hashes.join(keys, key, "left_semi")
+    sig = [c for c in hashes.columns if c != key]
+    shared = hashes.groupBy(*sig).agg(F.count("*").alias("_holders")).where(
+        F.col("_holders") >= min_holders).drop("_holders")
+    candidates = hashes.join(shared, sig, "left_semi").select(key)
+    members = df.where(F.col(member).isNotNull()).join(candidates, key, "left_semi")
+    return multiset_signature(members, key, member, out)
+
+
 def rows_of_groups_sized(df: DataFrame, key: str, counted: str, size: int) -> DataFrame:
     """Rows whose ``key`` group has exactly ``size`` non-NULL ``counted`` values.
 
-    The count travels with the rows through a window over ``key``, so the rows
-    are shuffled once by key and never joined back.
+    Sizes come from a combinable count (a hot key is counted on the map side);
+    the rows of qualifying keys are then kept with a semi-join, where adaptive
+    execution splits a skewed key's partition.
     """
-    w = Window.partitionBy(key)
-    return (df.withColumn("_group_size", F.count(counted).over(w))
-            .where(F.col("_group_size") == size).drop("_group_size"))
+    sized = group_sizes(df, key, counted, "_size").where(F.col("_size") == size)
+    return df.join(sized.select(key), key, "left_semi")
 
 
 def above_mean(df: DataFrame, value: str) -> DataFrame:

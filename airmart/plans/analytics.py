@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airmart.functions.durations import duration_text, fractional_minutes_between
 from airmart.functions.status import arrived, flown, not_cancelled
-from airmart.operators.groups import multiset_signature
+from airmart.operators.groups import repeated_multisets
 from airmart.operators.ranking import top_k_with_ties
 from airmart.plans.reports.bookings import booked_tickets
 from airmart.plans.reports.statements import with_views
@@ -47,7 +47,8 @@ def aircraft_type_utilization(aircrafts: DataFrame, flights_v: DataFrame,
         _count_if(done).alias("arrived_flights"),
         F.sum(F.when(done, F.col("actual_duration"))).alias("block_seconds"),
         F.sum(F.when(done, F.col("legs"))).alias("legs"))
-    return aircrafts.select("aircraft_code", "model").join(per_type, "aircraft_code", "left").select(
+    return F.broadcast(aircrafts.select("aircraft_code", "model")).join(
+        per_type, "aircraft_code", "left").select(
         "aircraft_code", "model",
         F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
         F.coalesce("arrived_flights", F.lit(0)).cast("bigint").alias("arrived_flights"),
@@ -165,7 +166,8 @@ def route_performance(flights: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def seats_per_type(seats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    return seats.groupBy("aircraft_code", *by).agg(F.count("*").alias("seats"))
+    """Seat counts per aircraft type (and ``by``): at most types x classes rows, broadcast."""
+    return F.broadcast(seats.groupBy("aircraft_code", *by).agg(F.count("*").alias("seats")))
 
 
 def flight_load_factor(flights: DataFrame, legs: DataFrame, seats: DataFrame) -> DataFrame:
@@ -205,12 +207,13 @@ def top_passengers_by_legs(legs: DataFrame, tickets: DataFrame, flights: DataFra
 def repeated_party_rosters(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
     """Passenger lists (multisets) held by two or more bookings, any party size.
 
-    Counting bookings per list is a combinable count, so a list shared by a
-    third of all bookings is reduced on the map side like any other.
+    Bookings are matched on a combinable hash of their passenger multiset
+    first; only bookings whose hash repeats have their list gathered, and the
+    exact lists decide.  Counting bookings per list is a combinable count, so
+    a list shared by a third of all bookings is reduced on the map side.
     """
-    lists = multiset_signature(booked_tickets(bookings, tickets)
-                               .where(F.col("passenger_id").isNotNull()),
-                               "book_ref", "passenger_id", "passenger_ids")
+    lists = repeated_multisets(booked_tickets(bookings, tickets), "book_ref", "passenger_id",
+                               "passenger_ids")
     return (lists.groupBy("passenger_ids").agg(F.count("*").alias("bookings"))
             .where(F.col("bookings") >= 2)
             .select("passenger_ids", F.size("passenger_ids").cast("int").alias("party_size"),
