@@ -42,18 +42,18 @@ def multiset_hash(df: DataFrame, key: str, member: str) -> DataFrame:
 
 
 def repeated_multisets(df: DataFrame, key: str, member: str, out: str = "members",
-                       keys: DataFrame | None = None, min_holders: int = 2) -> DataFrame:
+                       hashes: DataFrame | None = None, min_holders: int = 2) -> DataFrame:
     """``key, out`` for the groups whose multiset of members some other group repeats.
 
     Groups are first matched on :func:`multiset_hash`; only groups whose hash
     occurs ``min_holders`` or more times become candidates, and only their
     members are gathered into sorted arrays.  Callers group on the exact
     arrays, so a hash collision can only add a candidate, never a wrong match.
-    ``keys`` optionally restricts the groups considered.
+    ``hashes`` may pass a (filtered) result of :func:`multiset_hash` to
+    restrict the groups considered.
     """
-    hashes = multiset_hash(df, key, member)
-    if keys is not None:
-        hashes = hashes.join(keys, key, "left_semi")
+    if hashes is None:
+        hashes = multiset_hash(df, key, member)
     sig = [c for c in hashes.columns if c != key]
     shared = hashes.groupBy(*sig).agg(F.count("*").alias("_holders")).where(
         F.col("_holders") >= min_holders).drop("_holders")
