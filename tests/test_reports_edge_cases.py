@@ -267,3 +267,13 @@ def test_mart_on_empty_tables(spark):
     assert sorted(by_id) == [1, 2, 3, 5, 6, 7, 14, 15, 16, 20]
     assert all(by_id[i] == "0" for i in (2, 3, 20))
     assert all(by_id[i] is None for i in (1, 5, 6, 7, 14, 15, 16))
+
+
+def test_fare_class_conflicts(spark):
+    from airmart.plans import commercial
+    tickets = [ticket("t1", "B1", "a"), ticket("t2", "B1", "b"), ticket("t3", "B2", "c")]
+    legs = [leg("t1", 1, fare="Business"), leg("t2", 1, fare="Economy"),
+            leg("t3", 1, fare="Economy"), leg("t3", 2, fare="Economy")]
+    m = model(spark, tickets=tickets, ticket_flights=legs)
+    rows = commercial.booking_fare_class_conflicts(m.tickets, m.ticket_flights).collect()
+    assert [(r.book_ref, r.fare_classes, r.legs) for r in rows] == [("B1", 2, 2)]
