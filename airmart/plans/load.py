@@ -7,6 +7,8 @@ table, so they report what actually landed in the warehouse.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +34,19 @@ def load_table(raw: DataFrame, target: str, name: str, fmt: str = "parquet") ->
 
 
 def load_all(spark: SparkSession, source_dir: str, target_dir: str,
-             fmt: str = "parquet") -> DataFrame:
-    """Load all seven tables into ``<target_dir>/<table>``; one row of counts per table."""
+             fmt: str = "parquet", parallel: int = 4) -> DataFrame:
+    """Load all seven tables into ``<target_dir>/<table>``; one row of counts per table.
+
+    Every table is checked for missing columns before anything is written.
+    The seven writes are independent Spark jobs, submitted ``parallel`` at a
+    time so small dimension tables do not wait behind the large fact tables.
+    """
     m = load_model(spark, source_dir, strict=True)
-    parts = [load_table(m.raw(name), f"{target_dir.rstrip('/')}/{name}", name, fmt)
-             for name in TABLE_SCHEMAS]
+    raws = {name: m.raw(name) for name in TABLE_SCHEMAS}
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(load_table, raws[name], f"{target_dir.rstrip('/')}/{name}", name, fmt)
+                   for name in TABLE_SCHEMAS]
+        parts = [f.result() for f in futures]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
