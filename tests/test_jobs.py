@@ -204,3 +204,16 @@ def test_flights_view_unknown_airport_and_negative_duration(spark):
 
 def test_tickets_builder_is_made_up(spark):
     assert frame(spark, "tickets", [ticket("1", "B", "P")]).count() == 1
+
+
+def test_hive_format_copy_in_own_session(small_dir, tmp_dir):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run([sys.executable, "-m", "tests.hive_copy_job", f"{small_dir}/seats.parquet",
+                          tmp_dir], cwd=tmp_dir, capture_output=True, text=True, timeout=600,
+                         env={**os.environ, "PYTHONPATH": repo})
+    line = [ln for ln in out.stdout.splitlines() if ln.startswith("ROWS")]
+    assert line, out.stderr[-2000:]
+    _, copied, source, _, provider = line[0].split()
+    assert copied == source and provider.lower() == "hive"
