@@ -43,18 +43,21 @@ def get_session(app_name: str = "airmart", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, as named by ``spark.checkpoint.dir``.
 
-    On a cluster the deployment names a shared (distributed) folder there.  Only
-    when it is unset, as in a local test session, a fresh local folder is made
-    and registered as the checkpoint folder.
+    On a cluster the deployment names a shared (distributed) folder there, and
+    it is used as is.  Only when no checkpoint folder is configured, as in a
+    local test session, a fresh local folder is made and registered as the
+    checkpoint folder of this session.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="airmart-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", current)
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+    base = sc.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        base = sc.getCheckpointDir()
+    if not base:
+        base = tempfile.mkdtemp(prefix="airmart-checkpoints-")
+        sc.setCheckpointDir(base)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def run_location(spark: SparkSession, name: str) -> str:

@@ -217,3 +217,17 @@ def test_hive_format_copy_in_own_session(small_dir, tmp_dir):
     assert line, out.stderr[-2000:]
     _, copied, source, _, provider = line[0].split()
     assert copied == source and provider.lower() == "hive"
+
+
+def test_checkpointing_job_without_configured_folder(small_dir, tmp_dir):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    empty_conf = os.path.join(tmp_dir, "conf")
+    os.makedirs(empty_conf)
+    env = {**os.environ, "PYTHONPATH": repo, "SPARK_CONF_DIR": empty_conf}
+    out = subprocess.run([sys.executable, "-m", "tests.unset_checkpoint_job", small_dir],
+                         cwd=tmp_dir, capture_output=True, text=True, timeout=600, env=env)
+    line = [ln for ln in out.stdout.splitlines() if ln.startswith("BEFORE")]
+    assert line, out.stderr[-2000:]
+    assert line[0].startswith("BEFORE None") and line[0].endswith("AFTER True")
