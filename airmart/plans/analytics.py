@@ -141,10 +141,12 @@ def passenger_travel_profile(tickets: DataFrame, legs: DataFrame, flights_v: Dat
         _count_if(arrived()).alias("flown_legs"),
         F.sum(F.when(not_cancelled(), F.col("amount"))).alias("spend"),
         F.sum(F.when(arrived(), F.col("actual_duration"))).alias("airborne_seconds"))
+    # ``tickets`` holds one row per ticket (a distinct projection keyed by
+    # ticket_no), so counting rows counts distinct tickets.
     joined = tickets.select("passenger_id", "ticket_no", "book_ref").join(
         per_ticket, "ticket_no", "left")
     return joined.groupBy("passenger_id").agg(
-        F.count_distinct("ticket_no").alias("tickets"),
+        F.count("*").alias("tickets"),
         F.count_distinct("book_ref").alias("bookings"),
         F.coalesce(F.sum("legs"), F.lit(0)).cast("bigint").alias("legs"),
         F.coalesce(F.sum("flown_legs"), F.lit(0)).cast("bigint").alias("flown_legs"),

@@ -26,7 +26,7 @@ def ticket_legs(legs: DataFrame, flights_v: DataFrame) -> DataFrame:
 
 def ticket_itineraries(legs: DataFrame, flights_v: DataFrame) -> DataFrame:
     """Per ticket: number of legs and the ordered cities it passes through."""
-    ordered = F.array_sort(F.collect_list(F.struct(
+    ordered = F.sort_array(F.collect_list(F.struct(
         "scheduled_departure", "flight_id", "departure_city", "arrival_city")))
     per_ticket = ticket_legs(legs, flights_v).groupBy("ticket_no").agg(ordered.alias("steps"))
     return per_ticket.select(

@@ -154,10 +154,15 @@ def flights_without_passengers(flights: DataFrame, legs: DataFrame) -> DataFrame
 
 
 def passenger_identity_conflicts(tickets: DataFrame) -> DataFrame:
-    """Document numbers seen under two or more exact spellings of the name."""
+    """Document numbers seen under two or more exact spellings of the name.
+
+    ``tickets`` holds one row per ticket (a distinct projection keyed by
+    ticket_no), so counting rows counts distinct tickets and only the names
+    need a distinct count.
+    """
     per_person = tickets.groupBy("passenger_id").agg(
         F.count_distinct("passenger_name").alias("name_variants"),
-        F.count_distinct("ticket_no").alias("tickets"))
+        F.count("*").alias("tickets"))
     return per_person.where(F.col("name_variants") >= 2)
 
 
