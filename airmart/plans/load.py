@@ -53,6 +53,48 @@ def load_all(spark: SparkSession, source_dir: str, target_dir: str,
     return out
 
 
+# Bucketing of the clean catalog tables: each fact table on the key the
+# reports join it by, so those joins read matching buckets without a shuffle.
+BUCKET_COLUMNS = {
+    "bookings": "book_ref",
+    "tickets": "ticket_no",
+    "ticket_flights": "ticket_no",
+    "flights": "flight_id",
+}
+
+
+def load_into_catalog(spark: SparkSession, source_dir: str, database: str, buckets: int = 64,
+                      fmt: str = "parquet", parallel: int = 4) -> DataFrame:
+    """Load the seven tables into catalog tables ``<database>.<table>``, fact tables bucketed.
+
+    Same counts and contents as :func:`load_all`; the tables are then read
+    with :func:`airmart.sources.model.catalog_model`.  ``buckets`` should give
+    buckets of a few hundred megabytes at the target scale.
+    """
+    m = load_model(spark, source_dir, strict=True)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def one(name: str) -> DataFrame:
+        raw = m.raw(name)
+        writer = raw.distinct().write.mode("overwrite").format(fmt)
+        column = BUCKET_COLUMNS.get(name)
+        if column:
+            writer = writer.bucketBy(buckets, column).sortBy(column)
+        target = f"{database}.{name}"
+        writer.saveAsTable(target)
+        read = raw.agg(F.count("*")).scalar()
+        return spark.table(target).agg(F.count("*").alias("rows_written")).select(
+            F.lit(name).alias("table_name"), read.alias("rows_read"), "rows_written",
+            (read - F.col("rows_written")).alias("repeated_rows"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        parts = list(pool.map(one, TABLE_SCHEMAS))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def run_load_model(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     return load_all(spark, source_dir, target_dir or run_location(spark, "warehouse"))
 

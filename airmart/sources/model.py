@@ -63,11 +63,15 @@ class AirlineModel:
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
                  fmt: str = "parquet", strict: bool = True,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None,
+                 database: str | None = None, clean_input: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
         self.strict = strict
+        self.database = database
+        # Tables that were de-duplicated when loaded need no second pass.
+        self.clean_input = clean_input
         self._frames = dict(frames or {})
 
     @classmethod
@@ -77,6 +81,10 @@ class AirlineModel:
     def raw(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
+        if self.database is not None:
+            df = self.spark.table(f"{self.database}.{name}")
+            self._frames[name] = df
+            return df
         if self.source_dir is None:
             raise KeyError(f"table {name} was neither given nor has a source folder")
         df = read_table(self.spark, table_path(self.source_dir, name, self.fmt), name,
@@ -87,7 +95,7 @@ class AirlineModel:
     def clean(self, name: str) -> DataFrame:
         """The table with one copy of each row."""
         df = self.raw(name)
-        return df.distinct() if name in REPEAT_KEYS else df
+        return df.distinct() if name in REPEAT_KEYS and not self.clean_input else df
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The key and ``columns`` of a table, one copy of each row.
@@ -102,7 +110,7 @@ class AirlineModel:
             return self.clean(name)
         key = REPEAT_KEYS.get(name, ())
         df = self.raw(name).select(*dict.fromkeys([*key, *columns]))
-        return df.distinct() if key else df
+        return df.distinct() if key and not self.clean_input else df
 
     def keys(self, name: str) -> DataFrame:
         """Key values of a table, repeats kept: enough for semi- and anti-joins."""
@@ -173,3 +181,13 @@ def load_model(spark: SparkSession, source_dir: str, fmt: str = "parquet",
                strict: bool = True) -> AirlineModel:
     """Open the airline tables stored as ``<source_dir>/<table>.<fmt>``."""
     return AirlineModel(spark, source_dir, fmt, strict)
+
+
+def catalog_model(spark: SparkSession, database: str) -> AirlineModel:
+    """Open the clean tables that ``load_into_catalog`` wrote to ``database``.
+
+    They hold one copy of each row already, and the fact tables are bucketed
+    on their join keys, so reports skip de-duplication and join tickets with
+    legs without a shuffle.
+    """
+    return AirlineModel(spark, database=database, clean_input=True)

@@ -231,3 +231,27 @@ def test_checkpointing_job_without_configured_folder(small_dir, tmp_dir):
     line = [ln for ln in out.stdout.splitlines() if ln.startswith("BEFORE")]
     assert line, out.stderr[-2000:]
     assert line[0].startswith("BEFORE None") and line[0].endswith("AFTER True")
+
+
+def test_bucketed_catalog_tables_give_same_answers_without_shuffling_the_join(spark, odd_dir,
+                                                                            tmp_dir):
+    from airmart.plans.reports import passengers
+    from airmart.sources.model import catalog_model
+    counts = {r.table_name: tuple(r) for r in load.load_into_catalog(spark, odd_dir, "wh_test",
+                                                                      buckets=8).collect()}
+    assert counts == {r.table_name: tuple(r) for r in
+                      load.load_all(spark, odd_dir, tmp_dir).collect()}
+    m = catalog_model(spark, "wh_test")
+    got = bag(passengers.lowest_spenders(m.leg_amounts, m.ticket_people, m.flights).collect())
+    src = load_model(spark, odd_dir)
+    want = bag(passengers.lowest_spenders(src.leg_amounts, src.ticket_people, src.flights).collect())
+    assert got == want
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = m.raw("ticket_flights").join(m.raw("tickets"), "ticket_no")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
