@@ -255,3 +255,19 @@ def test_bucketed_catalog_tables_give_same_answers_without_shuffling_the_join(sp
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_command_line_lists_and_runs(small_dir, tmp_dir):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo}
+    names = subprocess.run([sys.executable, "-m", "airmart", "list"], capture_output=True,
+                           text=True, timeout=120, env=env, cwd=tmp_dir).stdout.split()
+    assert {"lowest_spenders", "results_mart", "validate_model", "flight_revenue_stream"} <= set(names)
+    out = f"{tmp_dir}/r08"
+    done = subprocess.run([sys.executable, "-m", "airmart", "run", "lowest_spenders", small_dir,
+                           "--output", out], capture_output=True, text=True, timeout=600, env=env,
+                          cwd=tmp_dir)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert pq.read_table(out).num_rows >= 1
