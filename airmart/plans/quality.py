@@ -43,17 +43,6 @@ def _flag(keys: DataFrame, key: list[str] | str, name: str) -> DataFrame:
     return keys.select(*key).distinct().withColumn(name, F.lit(True))
 
 
-def _count_if(cond) -> "F.Column":
-    return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
-
-
-def _repeated_keys(df: DataFrame, key: list[str]) -> DataFrame:
-    """Distinct rows whose key occurs in another, different row: one count."""
-    per_key = df.groupBy(*key).agg(F.count("*").alias("n"))
-    return per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
-                       .cast("bigint").alias("violations"))
-
-
 def missing_actual_time() -> "F.Column":
     s = F.col("status")
     return (((s == "Arrived") & (F.col("actual_departure").isNull()
@@ -65,51 +54,55 @@ def arrival_before_departure() -> "F.Column":
     return F.col("actual_arrival") < F.col("actual_departure")
 
 
+def _checks_by_key(df: DataFrame, key: list[str], flags: dict[str, "F.Column"]) -> DataFrame:
+    """One row of counts: distinct rows with a repeated key, and rows raising each flag.
+
+    Rows are grouped on the key once, carrying each flag as a sum, so the
+    repeated-key check and the row checks share one shuffle of the table.
+    """
+    per_key = df.groupBy(*key).agg(
+        F.count("*").alias("_n"),
+        *[F.sum(F.when(cond, 1).otherwise(0)).alias(name) for name, cond in flags.items()])
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint")
+        .alias("duplicate_key"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in flags])
+
+
 def validate_model(m: AirlineModel) -> DataFrame:
     """One row per check with the number of distinct rows breaking it."""
     bookings, tickets, flights, legs = m.bookings, m.tickets, m.flights.distinct(), m.ticket_flights
 
     def rows(table: str, frame: DataFrame) -> DataFrame:
-        names = [c for c in frame.columns]
-        return frame.unpivot([], names, "check_name", "violations").select(
+        return frame.unpivot([], frame.columns, "check_name", "violations").select(
             F.lit(table).alias("table_name"), "check_name",
             F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
 
-    def dup(table: str, frame: DataFrame, key: list[str]) -> DataFrame:
-        return rows(table, _repeated_keys(frame, key).withColumnRenamed("violations",
-                                                                       "duplicate_key"))
-
-    ticket_checks = tickets.join(_flag(bookings, "book_ref", "_b"), "book_ref", "left").agg(
-        _count_if(F.col("_b").isNull()).alias("unknown_booking"))
-
     airports = m.airports.select("airport_code")
-    flight_checks = (flights
-                     .join(_flag(airports.withColumnRenamed("airport_code", "departure_airport"),
-                                 "departure_airport", "_d"), "departure_airport", "left")
-                     .join(_flag(airports.withColumnRenamed("airport_code", "arrival_airport"),
-                                 "arrival_airport", "_a"), "arrival_airport", "left")
-                     .join(_flag(m.aircrafts, "aircraft_code", "_c"), "aircraft_code", "left")
-                     .agg(_count_if(F.col("_d").isNull() | F.col("_a").isNull()).alias("unknown_airport"),
-                          _count_if(F.col("_c").isNull()).alias("unknown_aircraft"),
-                          _count_if(~known_status()).alias("unknown_status"),
-                          _count_if(missing_actual_time()).alias("missing_actual_time"),
-                          _count_if(arrival_before_departure()).alias("arrival_before_departure")))
-
-    leg_checks = (legs
-                  .join(_flag(tickets, "ticket_no", "_t"), "ticket_no", "left")
-                  .join(_flag(flights, "flight_id", "_f"), "flight_id", "left")
-                  .agg(_count_if(F.col("_t").isNull()).alias("unknown_ticket"),
-                       _count_if(F.col("_f").isNull()).alias("unknown_flight"),
-                       _count_if(F.col("amount").isNull()).alias("null_amount")))
-
+    flights_flagged = (flights
+                       .join(_flag(airports.withColumnRenamed("airport_code", "departure_airport"),
+                                   "departure_airport", "_d"), "departure_airport", "left")
+                       .join(_flag(airports.withColumnRenamed("airport_code", "arrival_airport"),
+                                   "arrival_airport", "_a"), "arrival_airport", "left")
+                       .join(_flag(m.aircrafts, "aircraft_code", "_c"), "aircraft_code", "left"))
     parts = [
-        dup("bookings", bookings, ["book_ref"]),
-        dup("tickets", tickets, ["ticket_no"]),
-        rows("tickets", ticket_checks),
-        dup("flights", flights, ["flight_id"]),
-        rows("flights", flight_checks),
-        dup("ticket_flights", legs, ["ticket_no", "flight_id"]),
-        rows("ticket_flights", leg_checks),
+        rows("bookings", _checks_by_key(bookings, ["book_ref"], {})),
+        rows("tickets", _checks_by_key(
+            tickets.join(_flag(bookings, "book_ref", "_b"), "book_ref", "left"), ["ticket_no"],
+            {"unknown_booking": F.col("_b").isNull()})),
+        rows("flights", _checks_by_key(flights_flagged, ["flight_id"], {
+            "unknown_airport": F.col("_d").isNull() | F.col("_a").isNull(),
+            "unknown_aircraft": F.col("_c").isNull(),
+            "unknown_status": ~known_status(),
+            "missing_actual_time": missing_actual_time(),
+            "arrival_before_departure": F.coalesce(arrival_before_departure(), F.lit(False)),
+        })),
+        rows("ticket_flights", _checks_by_key(
+            legs.join(_flag(tickets, "ticket_no", "_t"), "ticket_no", "left")
+                .join(_flag(flights, "flight_id", "_f"), "flight_id", "left"),
+            ["ticket_no", "flight_id"],
+            {"unknown_ticket": F.col("_t").isNull(), "unknown_flight": F.col("_f").isNull(),
+             "null_amount": F.col("amount").isNull()})),
     ]
     out = parts[0]
     for part in parts[1:]:
