@@ -64,6 +64,58 @@ def route_load_factor_by_month(flights: DataFrame, legs: DataFrame, seats: DataF
                                                 F.col("legs_sold") / F.col("seats_offered")))
 
 
+# Mean Earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat1, lon1, lat2, lon2):
+    """Haversine distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dphi, dlmb = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def route_economics(flights: DataFrame, legs: DataFrame, seats: DataFrame,
+                    airports: DataFrame) -> DataFrame:
+    """Per airport pair, flights not cancelled: distance, seat-km offered and sold, revenue.
+
+    ask = seats offered x distance, rpk = legs sold x distance,
+    load_factor = rpk / ask and revenue_per_ask = revenue / ask (NULL when ask is 0).
+    Pairs with an airport missing from airports have no distance and are left out.
+    """
+    per_flight = legs.groupBy("flight_id").agg(F.count("*").alias("legs"),
+                                               F.sum("amount").alias("revenue"))
+    pos = F.broadcast(airports.select("airport_code", "latitude", "longitude"))
+    dep = pos.select(F.col("airport_code").alias("departure_airport"),
+                     F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1"))
+    arr = pos.select(F.col("airport_code").alias("arrival_airport"),
+                     F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"))
+    live = (flights.where(not_cancelled())
+            .select("flight_id", "departure_airport", "arrival_airport", "aircraft_code")
+            .join(seats_per_type(seats), "aircraft_code", "left")
+            .join(per_flight, "flight_id", "left"))
+    per_route = live.groupBy("departure_airport", "arrival_airport").agg(
+        F.count("*").alias("flights"),
+        F.coalesce(F.sum("seats"), F.lit(0)).cast("bigint").alias("seats_offered"),
+        F.coalesce(F.sum("legs"), F.lit(0)).cast("bigint").alias("legs_sold"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+    placed = (per_route.join(dep, "departure_airport").join(arr, "arrival_airport")
+              .withColumn("distance_km", great_circle_km("lat1", "lon1", "lat2", "lon2")))
+    ask = F.col("seats_offered") * F.col("distance_km")
+    rpk = F.col("legs_sold") * F.col("distance_km")
+    return placed.select(
+        "departure_airport", "arrival_airport", "distance_km", "flights", "seats_offered",
+        "legs_sold", "revenue", ask.alias("ask"), rpk.alias("rpk"),
+        F.when(ask > 0, rpk / ask).alias("load_factor"),
+        F.when(ask > 0, F.col("revenue").cast("double") / ask).alias("revenue_per_ask"))
+
+
+def run_route_economics(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return route_economics(m.flights, m.leg_amounts, m.seats, m.airports)
+
+
 def run_booking_fare_class_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
     return booking_fare_class_conflicts(m.ticket_owners, m.table("ticket_flights", "fare_conditions"))
@@ -104,3 +156,24 @@ g AS (SELECT departure_airport, arrival_airport, month, count(*) AS flights,
              CAST(coalesce(sum(seats), 0) AS BIGINT) AS seats_offered,
              CAST(coalesce(sum(legs), 0) AS BIGINT) AS legs_sold FROM o GROUP BY 1, 2, 3)
 SELECT *, CASE WHEN seats_offered > 0 THEN legs_sold / seats_offered END AS load_factor FROM g""")
+
+ROUTE_ECONOMICS_SQL = with_views("""
+WITH s AS (SELECT aircraft_code, count(*) AS seats FROM seats GROUP BY 1),
+pf AS (SELECT flight_id, count(*) AS legs, sum(amount) AS revenue FROM tf GROUP BY 1),
+r AS (SELECT f.departure_airport, f.arrival_airport, count(*) AS flights,
+             CAST(coalesce(sum(s.seats), 0) AS BIGINT) AS seats_offered,
+             CAST(coalesce(sum(pf.legs), 0) AS BIGINT) AS legs_sold,
+             CAST(sum(pf.revenue) AS DECIMAL(20,2)) AS revenue
+      FROM flights f LEFT JOIN s USING (aircraft_code) LEFT JOIN pf USING (flight_id)
+      WHERE f.status <> 'Cancelled' GROUP BY 1, 2),
+d AS (SELECT r.*, 2 * 6371.0 * asin(sqrt(
+             pow(sin((radians(a2.latitude) - radians(a1.latitude)) / 2), 2)
+             + cos(radians(a1.latitude)) * cos(radians(a2.latitude))
+               * pow(sin((radians(a2.longitude) - radians(a1.longitude)) / 2), 2))) AS distance_km
+      FROM r JOIN airports a1 ON a1.airport_code = r.departure_airport
+             JOIN airports a2 ON a2.airport_code = r.arrival_airport)
+SELECT departure_airport, arrival_airport, distance_km, flights, seats_offered, legs_sold, revenue,
+       seats_offered * distance_km AS ask, legs_sold * distance_km AS rpk,
+       CASE WHEN seats_offered * distance_km > 0 THEN (legs_sold * distance_km) / (seats_offered * distance_km) END AS load_factor,
+       CASE WHEN seats_offered * distance_km > 0 THEN CAST(revenue AS DOUBLE) / (seats_offered * distance_km) END AS revenue_per_ask
+FROM d""")
