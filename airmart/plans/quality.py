@@ -174,7 +174,7 @@ def booking_total_mismatch(bookings: DataFrame, tickets: DataFrame, legs: DataFr
 
 
 def classify_legs(legs: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
-    """Distinct legs with ``reason``: NULL when clean, else which reference is unknown."""
+    """Distinct legs with ``reason``: NULL when clean, else which foreign key is unknown."""
     t = F.col("_t").isNull()
     f = F.col("_f").isNull()
     return (legs.join(_flag(tickets, "ticket_no", "_t"), "ticket_no", "left")

@@ -20,7 +20,7 @@ FLIGHTS_VIEW_COLUMNS = (
 def flights_view(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Each flight with the cities of both airports and both durations in seconds.
 
-    ``airports`` is reference data whose size does not grow with the
+    ``airports`` is lookup data whose size does not grow with the
     bookings (a few hundred rows), so it is broadcast: both lookups are
     map-side hash joins and the flights are never shuffled.  Unknown airport
     codes give a NULL city.
