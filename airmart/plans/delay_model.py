@@ -51,12 +51,12 @@ def training_rows(flights: DataFrame) -> DataFrame:
 
 @dataclass
 class DelayModel:
-    mean: DataFrame
+    mean: float | None
     effects: dict[str, DataFrame]
 
     def contribution(self, rows: DataFrame) -> DataFrame:
-        """``rows`` plus ``predicted_delay_minutes``."""
-        out = rows.withColumn("_pred", F.lit(self.mean.first()[0]))
+        """``rows`` plus ``predicted_delay_minutes`` (NULL when nothing was learnt)."""
+        out = rows.withColumn("_pred", F.lit(self.mean).cast("double"))
         for name, keys in EFFECTS:
             out = (out.join(self.effects[name], list(keys), "left")
                    .withColumn("_pred", F.col("_pred") + F.coalesce(F.col(f"_{name}"), F.lit(0.0)))
@@ -67,8 +67,8 @@ class DelayModel:
 def fit_delay_model(train: DataFrame, prior: float = PRIOR) -> DelayModel:
     """Fit the additive model on labelled rows (column ``delay``)."""
     shared_dir(train.sparkSession)
-    mean = train.agg(F.avg("delay").alias("mean")).checkpoint(eager=True)
-    resid: Column = F.col("delay") - F.lit(mean.first()[0])
+    mean = train.agg(F.avg("delay")).first()[0]
+    resid: Column = F.col("delay") - F.lit(mean)
     rows = train.withColumn("_resid", resid)
     effects: dict[str, DataFrame] = {}
     for name, keys in EFFECTS:
