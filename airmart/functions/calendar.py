@@ -31,7 +31,8 @@ def report_date(ts: str | Column, source_tz: str = UTC, report_tz: str = UTC) ->
 
 
 def _ntz(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock literal, built from text so no time zone takes part."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def within(ts: str | Column, start: dt.datetime, end: dt.datetime,

@@ -277,3 +277,25 @@ def test_fare_class_conflicts(spark):
     m = model(spark, tickets=tickets, ticket_flights=legs)
     rows = commercial.booking_fare_class_conflicts(m.tickets, m.ticket_flights).collect()
     assert [(r.book_ref, r.fare_classes, r.legs) for r in rows] == [("B1", 2, 2)]
+
+
+def test_time_windows_ignore_the_session_zone(spark):
+    aps = [airport("AAA", "Origin"), airport("BBB", "There")]
+    flights = [flight(1, "AAA", "BBB", sched_dep=dt.datetime(2026, 9, 13, 0, 10)),
+               flight(2, "AAA", "BBB", sched_dep=dt.datetime(2026, 9, 13, 23, 50)),
+               flight(3, "AAA", "BBB", sched_dep=dt.datetime(2026, 9, 14, 0, 5))]
+    m = model(spark, airports=aps, flights=flights)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            days = sorted(r.day for r in operations.quietest_days(m.flights).collect())
+            n = one(operations.average_daily_departures(m.flights_view, "Origin", 2026, 9, days=1))
+            cities = operations.destinations_on_day(m.flights_view, "Origin",
+                                                    dt.date(2026, 9, 13)).count()
+            results.append((days, n, cities))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == ([dt.date(2026, 9, 14)], 3, 1)
+    assert results[1] == results[0] and results[2] == results[0]
