@@ -6,7 +6,7 @@ import datetime as dt
 
 from airmart.plans import mart
 from airmart.plans.reports import bookings, fleet, network, operations, passengers
-from tests.builders import airport, booking, flight, leg, model, ticket, ts
+from tests.builders import airport, booking, flight, leg, model, ticket
 
 
 def one(df):
