@@ -27,10 +27,6 @@ def model(spark: SparkSession, **tables: list[tuple]) -> AirlineModel:
 T0 = dt.datetime(2026, 5, 1, 10, 0)
 
 
-def ts(hours: float = 0.0, base: dt.datetime = T0) -> dt.datetime:
-    return base + dt.timedelta(hours=hours)
-
-
 def flight(fid: int, dep: str = "AAA", arr: str = "BBB", status: str | None = "Arrived",
            sched_dep: dt.datetime = T0, sched_hours: float = 2.0, act_delay_h: float | None = 0.0,
            act_hours: float | None = 2.0, aircraft: str = "X01", flight_no: str | None = None):
