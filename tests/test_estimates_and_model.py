@@ -112,3 +112,16 @@ def test_delay_model_predicts_every_unflown_flight(spark, mid_dir):
     unflown = delay_model.not_yet_flown(flights)
     assert out.count() == unflown.count()
     assert out.where(F.col("predicted_delay_minutes").isNull()).count() == 0
+
+
+def test_estimates_and_model_run_on_odd_rows(spark, odd_dir):
+    """Nulls, repeats and unknown references in the odd extracts break nothing."""
+    m = load_model(spark, odd_dir)
+    routes = estimates.approx_distinct_passengers_per_route(
+        m.flights, m.raw("ticket_flights"), m.raw("tickets"))
+    assert routes.where(F.col("distinct_passengers").isNull()).count() == 0
+    assert routes.count() == m.flights.select("departure_airport", "arrival_airport").distinct().count()
+    quantiles = estimates.approx_delay_quantiles_by_airport(m.flights).collect()
+    assert all(r.p50 <= r.p90 <= r.p99 for r in quantiles)
+    predicted = delay_model.arrival_delay_model(m.flights)
+    assert predicted.count() == delay_model.not_yet_flown(m.flights).count()
