@@ -136,35 +136,60 @@ def _complete(spark: SparkSession, location: str) -> bool:
         return False
 
 
+def _on_dates(df: DataFrame, dates: list) -> DataFrame:
+    """Rows whose partition date is one of ``dates`` (NULL included when listed)."""
+    known = [d for d in dates if d is not None]
+    cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col(PARTITION_COLUMN).isNull()
+    return df.where(cond)
+
+
 def upsert_flights_copy(spark: SparkSession, current: DataFrame, target: str,
                         fmt: str = "parquet") -> None:
     """Merge a new extract (flights_view rows plus date) into the partitioned copy at ``target``.
 
-    Two phases make a stop at any point safe to rerun:
-
-    1. previous copy + extract are merged and written to a staging copy beside
-       the target.  The merge reads the staging copy when its last write
-       committed, else the target; the merged rows are checkpointed to the
-       shared folder first, so writing can replace what was read.
-    2. the target is replaced whole from the staging copy.
-
-    A stop in phase 1 leaves the staging copy without its commit marker and
-    the target as it was, so the rerun starts from the target.  A stop in
-    phase 2 leaves a committed staging copy, which the rerun starts from.
-    Either way the rerun ends with the same table.  A row whose date changed
-    lands in its new partition and no stale partition survives.
+    Only the dates the merge touches are rewritten: those of the extract's
+    rows and those the extract's flights were filed under before.  Each
+    touched date is rewritten from the merged rows with a dynamic partition
+    overwrite; untouched dates are not read or written.  When a touched date
+    would end up with no rows at all, a per-date rewrite cannot remove it, so
+    the whole copy is rewritten in two phases instead: the merged rows go to
+    a staging copy beside the target, then the target is replaced from it.
+
+    A rerun after a stop gives the same table: the merge starts from the
+    target when its last write committed (Spark's _SUCCESS marker, which a
+    whole-copy overwrite removes until it commits), else from the staging
+    copy, which a whole-copy rewrite always commits first.  A partly
+    committed per-date rewrite is merged again and converges, since every
+    date still holding an old row of an extract flight is touched again.
     """
     if not is_location(target):
         raise ValueError("the flights copy upsert writes to a storage location")
     shared_dir(spark)
     staging = staging_location(target)
-    source = staging if _complete(spark, staging) else target
-    try:
-        previous = read_flights_copy(spark, source, fmt)
-        previous.columns
-    except AnalysisException:
-        previous = spark.createDataFrame([], FLIGHTS_COPY_SCHEMA)
-    merged = merge_flights(previous, current).checkpoint(eager=True)
+    if _complete(spark, target):
+        previous, from_target = read_flights_copy(spark, target, fmt), True
+    elif _complete(spark, staging):
+        previous, from_target = read_flights_copy(spark, staging, fmt), False
+    else:
+        previous, from_target = spark.createDataFrame([], FLIGHTS_COPY_SCHEMA), False
+    current = current.select(*FLIGHTS_COPY_SCHEMA.names)
+    ids = current.select("flight_id")
+    # Dates touched by the merge: a calendar's worth of values at most.
+    touched = [r[0] for r in previous.join(ids, "flight_id", "left_semi").select(PARTITION_COLUMN)
+               .unionByName(current.select(PARTITION_COLUMN)).distinct().collect()]
+    kept = previous.join(ids, "flight_id", "left_anti")
+    if from_target:
+        rewritten = current.unionByName(_on_dates(kept, touched)).checkpoint(eager=True)
+        filled = {r[0] for r in rewritten.select(PARTITION_COLUMN).distinct().collect()}
+        if all(d in filled for d in touched):
+            if touched:
+                (rewritten.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").format(fmt)
+                 .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN)
+                 .save(target))
+            return
+    merged = current.unionByName(kept).checkpoint(eager=True)
     write_flights_copy(merged, staging, fmt)
     write_flights_copy(read_flights_copy(spark, staging, fmt), target, fmt)
 

@@ -124,6 +124,27 @@ def test_upsert_moves_changed_rows_and_is_idempotent(spark, tmp_dir):
     assert bag(copies.read_flights_copy(spark, target).collect()) == bag(after)
 
 
+def test_upsert_rewrites_only_touched_dates(spark, tmp_dir):
+    target = f"{tmp_dir}/flights_copy"
+    first = copies.with_departure_date(_copy_model(spark, [1, 2, 3]).flights_view)
+    copies.upsert_flights_copy(spark, first, target)
+    untouched = [f for f in os.listdir(f"{target}/{copies.PARTITION_COLUMN}=2026-05-01")
+                 if f.endswith(".parquet")]
+    aps = [airport("AAA", "A"), airport("BBB", "B")]
+    # Flight 1 changes status on its own date; flight 9 is new on an existing date.
+    update = copies.with_departure_date(model(spark, airports=aps, flights=[
+        flight(1, "AAA", "BBB", status="Arrived", sched_dep=dt.datetime(2026, 5, 2, 9),
+               act_hours=3.0),
+        flight(9, "AAA", "BBB", sched_dep=dt.datetime(2026, 5, 3, 7))]).flights_view)
+    copies.upsert_flights_copy(spark, update, target)
+    assert sorted(f for f in os.listdir(f"{target}/{copies.PARTITION_COLUMN}=2026-05-01")
+                  if f.endswith(".parquet")) == untouched
+    rows = {r.flight_id: (r[copies.PARTITION_COLUMN], r.actual_duration)
+            for r in copies.read_flights_copy(spark, target).collect()}
+    assert rows[1] == (dt.date(2026, 5, 2), 10800) and rows[9][0] == dt.date(2026, 5, 3)
+    assert len(rows) == 5
+
+
 def test_upsert_rerun_after_stop_in_publish_phase(spark, tmp_dir):
     """A committed staging copy and a half-written target: the rerun restores the table."""
     target = f"{tmp_dir}/flights_copy"
@@ -135,8 +156,10 @@ def test_upsert_rerun_after_stop_in_publish_phase(spark, tmp_dir):
     staging = copies.staging_location(target)
     merged = copies.merge_flights(copies.read_flights_copy(spark, staging), update).collect()
     copies.write_flights_copy(spark.createDataFrame(merged, copies.FLIGHTS_COPY_SCHEMA), staging)
-    # Stop during the publish phase: the target holds only part of the rows.
+    # Stop during the publish phase: the target holds only part of the rows and
+    # its commit marker is missing, as a whole-copy overwrite leaves it until it commits.
     copies.write_flights_copy(spark.createDataFrame(merged[:1], copies.FLIGHTS_COPY_SCHEMA), target)
+    os.remove(f"{target}/_SUCCESS")
     copies.upsert_flights_copy(spark, update, target)
     assert bag(copies.read_flights_copy(spark, target).collect()) == bag(merged)
 
