@@ -199,6 +199,35 @@ def quarantine_orphan_legs(legs: DataFrame, tickets: DataFrame, flights: DataFra
         classified.unpersist()
 
 
+CONTACT_SCHEMA = "phone string, email string, remark string"
+LONG_REMARK_CHARS = 2000
+
+
+def contact_data_coverage(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per month of booking: tickets, and how many lack contact data or carry a phone,
+    an e-mail, a remark or a remark longer than ``LONG_REMARK_CHARS`` characters.
+
+    The whole JSON text of every ticket is parsed once with ``from_json``;
+    tickets of unknown bookings are left out.
+    """
+    contact = F.from_json("contact_data", CONTACT_SCHEMA)
+    rows = (tickets.select("book_ref", contact.alias("c"), F.col("contact_data").isNull().alias("none"))
+            .join(bookings.select("book_ref", "book_date"), "book_ref"))
+    return rows.groupBy(F.trunc("book_date", "month").alias("month")).agg(
+        F.count("*").alias("tickets"),
+        F.count(F.when(F.col("none"), 1)).alias("without_contact"),
+        F.count("c.phone").alias("with_phone"),
+        F.count("c.email").alias("with_email"),
+        F.count("c.remark").alias("with_remark"),
+        F.count(F.when(F.length("c.remark") > LONG_REMARK_CHARS, 1)).alias("long_remarks"))
+
+
+def run_contact_data_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = load_model(spark, source_dir)
+    return contact_data_coverage(m.table("bookings", "book_date"),
+                                 m.table("tickets", "book_ref", "contact_data"))
+
+
 def run_validate_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_model(load_model(spark, source_dir))
 
@@ -319,3 +348,12 @@ SELECT ticket_no, flight_id, fare_conditions, amount,
             ELSE 'unknown_flight' END AS reason
 FROM tf WHERE ticket_no NOT IN (SELECT ticket_no FROM tickets)
            OR flight_id NOT IN (SELECT flight_id FROM flights)""")
+
+CONTACT_DATA_COVERAGE_SQL = with_views("""
+SELECT CAST(date_trunc('month', b.book_date) AS DATE) AS month, count(*) AS tickets,
+       count(*) FILTER (WHERE t.contact_data IS NULL) AS without_contact,
+       count(json_extract_string(t.contact_data, '$.phone')) AS with_phone,
+       count(json_extract_string(t.contact_data, '$.email')) AS with_email,
+       count(json_extract_string(t.contact_data, '$.remark')) AS with_remark,
+       count(*) FILTER (WHERE length(json_extract_string(t.contact_data, '$.remark')) > 2000) AS long_remarks
+FROM t JOIN b USING (book_ref) GROUP BY 1""")
