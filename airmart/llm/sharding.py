@@ -49,7 +49,7 @@ def place_cells(loads: dict[int, int], n_shards: int, slack: float) -> dict[int,
     return placed
 
 
-def shard(rows: DataFrame, key: str, size: str, n_shards: int, slack: float = 0.005) -> DataFrame:
+def shard(rows: DataFrame, key: str, size: str, n_shards: int, slack: float = 0.001) -> DataFrame:
     """Add ``shard`` (0 to ``n_shards - 1``) and ``slot`` (gapless from 0 in each shard).
 
     ``size`` is the column whose sum is kept near equal.  A null key is hashed like
