@@ -154,3 +154,9 @@ def group_sizes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     group[order] = np.cumsum(new) - 1
     first = np.minimum.reduceat(order, begin) if len(keys) else np.empty(0, np.int64)
     return first, np.diff(np.append(begin, len(keys))), group
+
+
+def spread(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges ``first ... first + size - 1``, and the range of each."""
+    which = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(which)) + (first - (np.cumsum(size) - size))[which], which
