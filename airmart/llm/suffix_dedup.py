@@ -29,7 +29,7 @@ from airmart.llm.textscan import Texts, group_sizes, slices, spread, texts
 from airmart.session import run_location, shared_dir
 
 GRAM = 8
-REACH = 48
+REACH = 32
 LENGTH = 400
 
 
@@ -92,9 +92,9 @@ def cells(t: Texts, cuts: np.ndarray, length: int, reach: int = REACH) -> tuple[
 
 
 def _rows(part: pa.RecordBatch, t: Texts, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The document of each position, and the position in it."""
+    """The key of the text that has each position, and the position in it."""
     owner = t.owner(at)
-    return part.column("doc_id").take(pa.array(owner)), at - t.offsets[owner]
+    return part.column("key").take(pa.array(owner)), at - t.offsets[owner]
 
 
 def _named_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,38 +102,37 @@ def _named_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for part, column in slices(batch, batch.column("text")):
             t = texts(column)
             found = triggers(t)
-            doc, at = _rows(part, t, found)
+            key, at = _rows(part, t, found)
             name = t.hashes(found - REACH, found + REACH + GRAM).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(name), doc, pa.array(at, pa.int32())],
-                                             ["name", "doc_id", "at"])
+            yield pa.RecordBatch.from_arrays([pa.array(name), key, pa.array(at, pa.int32())],
+                                             ["name", "key", "at"])
 
 
-CELL = "core bigint, name bigint, doc_id bigint, first int, last int, n int"
+CELL = "core bigint, name bigint, key bigint, first int, last int, n int"
 
 
-def _cell_rows(core: np.ndarray | None, name: np.ndarray | None, doc: pa.Array, first: np.ndarray,
+def _cell_rows(core: np.ndarray | None, name: np.ndarray | None, key: pa.Array, first: np.ndarray,
                last: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     nothing = pa.nulls(len(first), pa.int64())
     return pa.RecordBatch.from_arrays(
         [nothing if core is None else pa.array(core.view(np.int64)),
-         nothing if name is None else pa.array(name.view(np.int64)), doc,
+         nothing if name is None else pa.array(name.view(np.int64)), key,
          *(pa.array(x, pa.int32()) for x in (first, last, n))],
-        ["core", "name", "doc_id", "first", "last", "n"])
+        ["core", "name", "key", "first", "last", "n"])
 
 
-def _windows(part: pa.RecordBatch, t: Texts, starts: np.ndarray, weight: np.ndarray,
+def _windows(part: pa.RecordBatch, t: Texts, starts: np.ndarray,
              length: int) -> Iterator[pa.RecordBatch]:
     """Passages start by start, those that repeat within the slice once and as known runs."""
     name = t.hashes(starts, starts + length)
-    head, _, group = group_sizes(name)
-    n = np.bincount(group, weight, len(head)).astype(np.int64)
-    doc, at = _rows(part, t, starts[head])
-    yield _cell_rows(None, name[head], doc, at, at, n)
+    head, n, group = group_sizes(name)
+    key, at = _rows(part, t, starts[head])
+    yield _cell_rows(None, name[head], key, at, at, n)
     known = np.unique(starts[n[group] > 1])
     first, last = _runs(known)
     # A run doesn't cross texts: the last start of one is a passage short of the next.
-    doc, at = _rows(part, t, first)
-    yield _cell_rows(None, None, doc, at, at + last - first, np.full(len(first), 2))
+    key, at = _rows(part, t, first)
+    yield _cell_rows(None, None, key, at, at + last - first, np.full(len(first), 2))
 
 
 def _cells(length: int) -> Callable:
@@ -149,13 +148,13 @@ def _cells(length: int) -> Callable:
                 first, last, a, b = cells(t, cuts, length)
                 bare = a >= b
                 starts, _ = spread(first[bare], (last - first + 1)[bare])
-                yield from _windows(part, t, starts, np.ones(len(starts)), length)
+                yield from _windows(part, t, starts, length)
                 keep = ~bare
                 keep[keep] = alone[b[keep]] == alone[a[keep]]
                 first, last, a, b = (x[keep] for x in (first, last, a, b))
-                doc, at = _rows(part, t, first)
+                key, at = _rows(part, t, first)
                 yield _cell_rows(t.hashes(cuts[a] - REACH, cuts[b - 1] + REACH + GRAM),
-                                 t.hashes(first, last + length), doc, at, at + last - first,
+                                 t.hashes(first, last + length), key, at, at + last - first,
                                  np.ones(len(first), np.int64))
 
     return scan
@@ -170,44 +169,41 @@ def _edges(length: int) -> Callable:
                 owner = np.repeat(np.arange(len(part)), np.asarray(lists.value_lengths()))
                 first, last, n = (np.asarray(x, np.int64) for x in lists.flatten().flatten())
                 starts, which = spread(first + t.offsets[owner], last - first + 1)
-                yield from _windows(part, t, starts, n[which], length)
+                key, at = _rows(part, t, starts)
+                yield _cell_rows(None, t.hashes(starts, starts + length), key, at, at, n[which])
 
     return scan
 
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Ranges of starts of repeated passages: ``doc_id, first, last``, which may overlap.
+    """Ranges of starts of repeated passages: ``key, first, last``, which may overlap.
 
-    ``docs`` has ``doc_id, text``.  Positions count UTF-8 bytes from 0.
+    ``docs`` has ``key, text``, and a key is never null.  Positions count UTF-8 bytes from 0.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text") \
-        .where(F.octet_length("text") >= length)
-    found = docs.mapInArrow(_named_triggers, "name bigint, doc_id bigint, at int")
+    found = docs.mapInArrow(_named_triggers, "name bigint, key bigint, at int")
     often = found.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    marks = (found.join(often, "name").groupBy(F.col("doc_id").alias("marked"))
+    marks = (found.join(often, "name").groupBy(F.col("key").alias("marked"))
              .agg(F.collect_list("at").alias("repeated")))
     folder = run_location(spark, "passage-cells")
-    (docs.join(marks, F.col("doc_id") == F.col("marked"), "left")
-     .select("doc_id", "text", "repeated").mapInArrow(_cells(length), CELL).write.parquet(folder))
+    (docs.join(marks, F.col("key") == F.col("marked"), "left")
+     .select("key", "text", "repeated").mapInArrow(_cells(length), CELL).write.parquet(folder))
     parsed = spark.read.schema(CELL).parquet(folder)
 
     inner = parsed.where("core is not null")
     different = inner.groupBy("core", "name").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
+        F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
     whole = inner.join(different.where("n > 1").select("core", "name"), ["core", "name"])
     unclear = different.groupBy("core").agg(F.count("*").alias("ends")).where("ends > 1")
-    edges = (different.join(unclear, "core").groupBy(F.col("one.doc_id").alias("edged"))
+    edges = (different.join(unclear, "core").groupBy(F.col("one.key").alias("edged"))
              .agg(F.collect_list(F.struct("one.first", "one.last", F.least("n", F.lit(2)).alias("n")))
                   .alias("edges")))
-    single = (docs.join(edges, F.col("doc_id") == F.col("edged")).select("doc_id", "text", "edges")
-              .mapInArrow(_edges(length), CELL).unionByName(parsed.where("core is null"))
-              .checkpoint())
-    twice = (single.where("name is not null").groupBy("name").agg(F.sum("n").alias("total"))
-             .where("total > 1").select("name"))
-    parts = [whole, single.where("n = 1").join(twice, "name"), single.where("name is null")]
-    parts = [part.select("doc_id", "first", "last") for part in parts]
+    # All columns of the texts go along, so that this reads the shuffle that others read too.
+    single = (docs.join(edges, F.col("key") == F.col("edged")).mapInArrow(_edges(length), CELL)
+              .unionByName(parsed.where("core is null and name is not null")))
+    twice = single.groupBy("name").agg(F.sum("n").alias("total")).where("total > 1").select("name")
+    parts = [whole, single.where("n = 1").join(twice, "name"), parsed.where("name is null")]
+    parts = [part.select("key", "first", "last") for part in parts]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -222,16 +218,17 @@ def _cut(text: bytes, starts: list[dict], length: int) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), spans
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, text, n_bytes, n_removed, n_spans`` with the rest of each text as binary.
-
-    Every byte covered by a repeated passage goes, the first occurrence included; what is
-    left is not judged again.  A null text counts as empty, and a text shorter than
-    ``length`` stays whole.  Rows that share a ``doc_id`` must share their text: they are
-    copies of each other.
-    """
-    spans = (repeated_passages(docs, length).groupBy(F.col("doc_id").alias("cut_id"))
+def _without_repeats(docs: DataFrame, length: int, decode: bool) -> DataFrame:
+    """``doc`` with the other columns, ``rest`` of each text, ``n_bytes, n_removed, n_spans``."""
+    shared_dir(docs.sparkSession)
+    # The last two readers of the texts share one shuffle of them.
+    docs = docs.select(
+        F.struct(*(c for c in docs.columns if c != "text")).alias("doc"),
+        F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("key"),
+        "text").repartition("key")
+    spans = (repeated_passages(docs, length).groupBy(F.col("key").alias("cut"))
              .agg(F.collect_list(F.struct("first", "last")).alias("starts")))
+    kind = pa.string() if decode else pa.binary()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,20 +242,47 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     left.append(rest)
                     counts.append(spans)
                 removed = [n - len(rest) for n, rest in zip(sizes, left, strict=True)]
+                if decode:
+                    left = [rest.decode(errors="ignore") for rest in left]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(left, pa.binary()),
+                    [part.column("doc"), pa.array(left, kind),
                      *(pa.array(x, pa.int64()) for x in (sizes, removed, counts))],
-                    ["doc_id", "text", "n_bytes", "n_removed", "n_spans"])
+                    ["doc", "rest", "n_bytes", "n_removed", "n_spans"])
+
+    nothing = F.lit(0).cast("bigint")
+    schema = docs.select("doc", F.col("text").cast("string" if decode else "binary").alias("rest"),
+                         *(nothing.alias(c) for c in ("n_bytes", "n_removed", "n_spans"))).schema
+    return (docs.join(spans, F.col("key") == F.col("cut"), "left")
+            .select("doc", "text", "starts").mapInArrow(scan, schema))
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``doc_id, rest, n_bytes, n_removed, n_spans``: what is left of each text, as binary.
+
+    Every byte covered by a repeated passage goes, the first occurrence included; what is
+    left is not judged again.  A null text counts as empty, and a text shorter than
+    ``length`` stays whole.  Rows that share a ``doc_id`` must share their text: they are
+    copies of each other.
+    """
+    return _without_repeats(docs.select("doc_id", "text"), length, False).select(
+        "doc.doc_id", "rest", "n_bytes", "n_removed", "n_spans")
+
 
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-            .join(spans, F.col("doc_id") == F.col("cut_id"), "left")
-            .select("doc_id", "text", "starts")
-            .mapInArrow(scan, "doc_id bigint, text binary, n_bytes bigint, n_removed bigint, "
-                              "n_spans bigint"))
+def cut_documents(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents without their repeated passages, and with all other columns as they were.
+
+    Characters that lost some of their bytes go too.  ``n_chars``, if there, is counted anew.
+    """
+    cut = _without_repeats(docs, length, True)
+    columns = {c: F.col("doc").getField(c) for c in docs.columns if c != "text"}
+    columns["text"] = F.col("rest")
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("rest").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each document loses with its repeated passages, and a digest of what is left."""
     cut = remove_repeats(spark.read.parquet(f"{source_dir}/documents.parquet"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
-                      F.sha2("text", 256).alias("kept_sha256"))
+                      F.sha2("rest", 256).alias("kept_sha256"))
