@@ -93,6 +93,7 @@ def mix(docs: DataFrame, targets: DataFrame, block: int = BLOCK_WORDS) -> DataFr
         docs.select(F.lit(0).alias("turn"), F.col("source").alias("from_source"),
                     F.lit(0).cast("long").alias("source_size"),
                     F.lit(0).cast("long").alias("goal")).schema)
+    docs = docs.select("doc_id", "source", "size")
     stream = with_start(docs.where("size > 0"), ["source"], F.col("size"), "start",
                         [shuffled("doc_id"), F.col("doc_id"), F.col("size")])
     passes = (stream.join(plan, F.col("source").eqNullSafe(F.col("from_source")))
@@ -121,6 +122,20 @@ def sized(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
 
 
+def draw(docs: DataFrame, **weights: object) -> DataFrame:
+    """The documents of the mixture, as often as it takes more than half of their words.
+
+    The columns stay as they are; a document without words is never taken.
+    """
+    words = sized(docs)
+    taken = (mix(words, source_targets(words, **weights)).groupBy("doc_id", "repeat")
+             .agg(F.sum("n_words").alias("n_words"))
+             .join(words.groupBy("doc_id").agg(F.max("size").alias("size")), "doc_id")
+             .where("2 * n_words > size").select(F.col("doc_id").alias("taken_id")))
+    return docs.join(taken, docs["doc_id"] == taken["taken_id"]).select(
+        *(docs[c] for c in docs.columns))
+
+
 def run_source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the mixture takes from each document, beside its source's size and target."""
     docs = sized(spark.read.parquet(f"{source_dir}/documents.parquet"))

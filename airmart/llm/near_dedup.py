@@ -186,9 +186,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents that give their class its name: one of each group of near-duplicates."""
+    """One document of each group of near-duplicates, the one that names the class."""
     heads = near_duplicates(docs, threshold).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(heads, "doc_id", "left_semi").select(docs.columns)
+    return (docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .select(docs.columns))
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

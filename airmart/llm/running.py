@@ -24,23 +24,27 @@ def with_start(rows: DataFrame, groups: list[str], amount: Column, name: str,
 
     Rows of a group stand in the order of ``cell``, then of ``order``; with no
     ``cell`` given, the hash of the order decides.  An amount of one numbers the
-    rows without gaps from 0.  Null group keys form a group.  ``rows`` is read
-    twice, so it should be cheap to read.
+    rows without gaps from 0.  Null group keys form a group.  A column that is already
+    called ``name`` is replaced.  ``rows`` is read twice, so it should be cheap to read.
     """
     cell = F.pmod(F.xxhash64(*order), F.lit(CELLS)) if cell is None else cell
-    rows = rows.withColumn("_cell", cell).withColumn("_amount", amount.cast("long"))
-    before = (Window.partitionBy(*groups).orderBy("_cell")
+    keys, places = [f"group{i}" for i in range(len(groups))], [f"at{i}" for i in range(len(order))]
+    # The whole row in one column can't clash with the names used here.
+    inner = rows.select(F.struct(*rows.columns).alias("row"), cell.alias("cell"),
+                        amount.cast("long").alias("amount"),
+                        *(F.col(g).alias(k) for g, k in zip(groups, keys, strict=True)),
+                        *(o.alias(p) for o, p in zip(order, places, strict=True)))
+    before = (Window.partitionBy(*keys).orderBy("cell")
               .rowsBetween(Window.unboundedPreceding, -1))
-    totals = (rows.groupBy(*groups, "_cell").agg(F.sum("_amount").alias("_total"))
-              .withColumn("_base", F.coalesce(F.sum("_total").over(before), F.lit(0)))
-              .select(*(F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)),
-                      F.col("_cell").alias("_c"), "_base"))
-    same = F.col("_cell") == F.col("_c")
-    for i, group in enumerate(groups):
-        same &= F.col(group).eqNullSafe(F.col(f"_g{i}"))
-    within = (Window.partitionBy(*groups, "_cell").orderBy(*order)
+    totals = (inner.groupBy(*keys, "cell").agg(F.sum("amount").alias("total"))
+              .withColumn("base", F.coalesce(F.sum("total").over(before), F.lit(0)))
+              .select("base", *(F.col(c).alias(f"same_{c}") for c in ("cell", *keys))))
+    within = (Window.partitionBy(*keys, "cell").orderBy(*places)
               .rowsBetween(Window.unboundedPreceding, -1))
-    inside = rows.withColumn("_inside", F.coalesce(F.sum("_amount").over(within), F.lit(0)))
-    return (inside.join(totals, same)
-            .withColumn(name, F.col("_base") + F.col("_inside"))
-            .select(*[c for c in rows.columns if not c.startswith("_")], name))
+    same = F.col("cell") == F.col("same_cell")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"same_{key}"))
+    start = F.col("base") + F.coalesce(F.sum("amount").over(within), F.lit(0))
+    return inner.join(totals, same).withColumn("start", start).select(
+        *(F.col("row").getField(c).alias(c) for c in rows.columns if c != name),
+        F.col("start").alias(name))

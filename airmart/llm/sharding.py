@@ -57,16 +57,15 @@ def shard(rows: DataFrame, key: str, size: str, n_shards: int, slack: float = 0.
     of each of the ``RING_CELLS`` cells reaches the driver, never a row.
     """
     cell = F.pmod(shuffled(key), F.lit(RING_CELLS)).cast("int")
-    rows = rows.withColumn("ring_cell", cell)
-    loads = {r.ring_cell: r.load
-             for r in rows.groupBy("ring_cell").agg(F.sum(size).alias("load")).collect()}
+    loads = {r.ring_cell: r.load for r in rows.groupBy(cell.alias("ring_cell"))
+             .agg(F.sum(size).alias("load")).collect()}
     placed = pd.DataFrame(sorted(place_cells(loads, n_shards, slack).items()),
                           columns=["ring_cell", "shard"]).astype("int32")
-    table = rows.sparkSession.createDataFrame(placed, "ring_cell int, shard int")
+    table = rows.sparkSession.createDataFrame(placed, "`ring cell` int, shard int")
     # The table has at most RING_CELLS rows of two integers: half a megabyte.
-    rows = rows.join(F.broadcast(table), "ring_cell")
-    return with_start(rows, ["shard"], F.lit(1), "slot", [F.col(key)],
-                      cell=F.col("ring_cell")).drop("ring_cell")
+    rows = (rows.drop("shard", "slot").join(F.broadcast(table), cell == table["ring cell"])
+            .drop("ring cell"))
+    return with_start(rows, ["shard"], F.lit(1), "slot", [F.col(key)], cell=cell)
 
 
 def run_document_shards(spark: SparkSession, source_dir: str, n_shards: int = 8) -> DataFrame:
