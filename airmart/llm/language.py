@@ -33,39 +33,60 @@ def pieces(t: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, t.data[np.where(inside, at, 0)] if len(t.data) else 0, 0), owner
 
 
+def squash(x: np.ndarray) -> np.ndarray:
+    """x / (1 + abs(x)) in place: between -1 and 1 like tanh, at a fifth of its cost."""
+    size = np.abs(x)
+    size += 1
+    x /= size
+    return x
+
+
 class Layer:
     """A gated recurrent layer whose input is a byte.
 
-    ``read`` holds what each byte adds to the update gate, the reset gate and the new state;
-    ``keep`` is the same for the last state.
+    The read matrices hold what each byte adds to the gates (update and reset) and to the
+    new state, the keep matrices what the last state adds to them.
     """
 
     def __init__(self, rng: np.random.Generator, n_out: int) -> None:
-        self.read = rng.normal(0, 0.3, (256, 3 * HIDDEN)).astype(np.float32)
-        self.keep = rng.normal(0, 0.3, (HIDDEN, 3 * HIDDEN)).astype(np.float32)
-        self.write = rng.normal(0, 0.3, (HIDDEN, n_out)).astype(np.float32)
+        def drawn(*shape: int) -> np.ndarray:
+            return rng.normal(0, 0.3, shape).astype(np.float32)
+
+        self.read_gates, self.read_new = drawn(256, 2 * HIDDEN), drawn(256, HIDDEN)
+        self.keep_gates, self.keep_new = drawn(HIDDEN, 2 * HIDDEN), drawn(HIDDEN, HIDDEN)
+        self.write = drawn(HIDDEN, n_out)
+
+    def weights(self) -> list[np.ndarray]:
+        return [self.read_gates, self.read_new, self.keep_gates, self.keep_new, self.write]
 
     def run(self, data: np.ndarray, trace: list | None = None) -> np.ndarray:
         """What the states add to the scores of each position; ``trace`` gets each step."""
-        two = 2 * HIDDEN
         state = np.zeros((data.shape[1], HIDDEN), np.float32)
         out = np.empty((*data.shape, self.write.shape[1]), np.float32)
         for step, byte in enumerate(data):
-            seen, kept = self.read[byte], state @ self.keep
-            gates = np.tanh((seen[:, :two] + kept[:, :two]) * np.float32(0.5))
+            byte = byte.astype(np.intp)
+            gates = state @ self.keep_gates
+            gates += self.read_gates.take(byte, 0, mode="clip")
+            squash(gates)
             gates *= np.float32(0.5)
             gates += np.float32(0.5)
             update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(seen[:, two:] + reset * kept[:, two:])
-            before, state = state, new + update * (state - new)
+            kept = state @ self.keep_new
+            new = reset * kept
+            new += self.read_new.take(byte, 0, mode="clip")
+            squash(new)
+            before, state = state, state - new
+            state *= update
+            state += new
             np.matmul(state, self.write, out=out[step])
             if trace is not None:
-                trace.append((before, gates, kept[:, two:], new, state))
+                trace.append((before, gates, kept, new, state))
         return out
 
     def gradient(self, data: np.ndarray, trace: list, error: np.ndarray) -> list[np.ndarray]:
-        """Backpropagation through time: the gradients of ``read``, ``keep`` and ``write``."""
-        keep, write = np.zeros_like(self.keep), np.zeros_like(self.write)
+        """Backpropagation through time: the gradients of :meth:`weights`."""
+        keep_gates, keep_new = np.zeros_like(self.keep_gates), np.zeros_like(self.keep_new)
+        write = np.zeros_like(self.write)
         inputs = np.empty((*data.shape, 3 * HIDDEN), np.float32)
         later = np.zeros((data.shape[1], HIDDEN), np.float32)
         for step in range(len(data) - 1, -1, -1):
@@ -73,18 +94,19 @@ class Layer:
             update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
             write += state.T @ error[step]
             later = later + error[step] @ self.write.T
-            d_new = later * (1 - update) * (1 - new * new)
-            d_update = later * (before - new) * update * (1 - update)
-            d_reset = d_new * kept * reset * (1 - reset)
-            inputs[step] = np.concatenate([d_update, d_reset, d_new], 1)
-            d_kept = np.concatenate([d_update, d_reset, d_new * reset], 1)
-            keep += before.T @ d_kept
-            later = later * update + d_kept @ self.keep.T
+            d_new = later * (1 - update) * (1 - np.abs(new)) ** 2
+            d_gates = np.concatenate([later * (before - new), d_new * kept], 1)
+            d_gates *= 0.5 * (1 - np.abs(2 * gates - 1)) ** 2
+            d_kept = d_new * reset
+            inputs[step] = np.concatenate([d_gates, d_new], 1)
+            keep_gates += before.T @ d_gates
+            keep_new += before.T @ d_kept
+            later = later * update + d_gates @ self.keep_gates.T + d_kept @ self.keep_new.T
         order = np.argsort(data.ravel(), kind="stable")
         byte, begin = np.unique(data.ravel()[order], return_index=True)
-        read = np.zeros_like(self.read)
+        read = np.zeros((256, 3 * HIDDEN), np.float32)
         read[byte] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], begin)
-        return [read, keep, write]
+        return [read[:, :2 * HIDDEN], read[:, 2 * HIDDEN:], keep_gates, keep_new, write]
 
 
 class Network:
@@ -108,7 +130,7 @@ class Network:
             rate: float = 0.02, seed: int = 0) -> None:
         """Lower the cross-entropy of all positions by Adam, on batches drawn at random."""
         rng = np.random.default_rng(seed)
-        weights = [w for layer in self.layers for w in (layer.read, layer.keep, layer.write)]
+        weights = [w for layer in self.layers for w in layer.weights()]
         mean, spread = ([np.zeros_like(w) for w in weights] for _ in range(2))
         for step in range(1, steps + 1):
             drawn = rng.integers(0, data.shape[1], batch)
