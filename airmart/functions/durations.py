@@ -46,17 +46,16 @@ def duration_text(seconds: str | Column) -> Column:
 
 
 def duration_seconds(text: str | Column) -> Column:
-    """Read ``[-]H:MM:SS`` text back as seconds; the inverse of duration_text.
+    """Read ``[days day[s] ][-]H:MM:SS`` text as seconds; also the inverse of duration_text.
 
-    Hours may exceed 24, so the text is split rather than parsed as a clock
-    time.  A day prefix such as ``1 day 02:00:00`` is also accepted.
+    Days and clock each carry their own sign, as databases print intervals:
+    ``-2 days -03:00:00`` and ``1 day -01:00:00`` are both valid.  Hours may exceed 24.
     """
     t = F.trim(_col(text))
-    sign = F.when(F.startswith(t, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
-    body = F.regexp_replace(t, r"^-", "")
-    days = F.coalesce(F.regexp_extract(body, r"^(\d+) days? ", 1).try_cast("bigint"), F.lit(0))
-    clock = F.regexp_replace(body, r"^\d+ days? ", "")
-    parts = F.split(clock, ":")
-    total = (days * 86400 + parts.getItem(0).cast("bigint") * 3600
-             + parts.getItem(1).cast("bigint") * 60 + parts.getItem(2).cast("bigint"))
-    return F.when(t.isNull(), F.lit(None).cast("bigint")).otherwise(sign * total)
+    days = F.coalesce(F.regexp_extract(t, r"^(-?\d+) days?", 1).try_cast("bigint"), F.lit(0))
+    clock = r"(-?)(\d+):(\d+):(\d+)(?:\.\d+)?$"
+    hours, minutes, seconds = (F.regexp_extract(t, clock, i).try_cast("bigint") for i in (2, 3, 4))
+    time = F.coalesce(hours * 3600 + minutes * 60 + seconds,
+                      F.when(t.rlike(r"^-?\d+ days?$"), F.lit(0)))
+    sign = F.when(F.regexp_extract(t, clock, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    return days * 86400 + sign * time

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmart.plans import (analytics, commercial, copies, delay_model, estimates, itineraries, load,
-                           mart, network_graph, quality, views)
+from airmart.plans import (analytics, commercial, copies, delay_model, disruption, estimates, facts,
+                           itineraries, load, mart, network_graph, people, quality, views)
 from airmart.plans.reports import bookings, fleet, network, operations, passengers
 from airmart.streaming import departures, revenue
 
@@ -15,7 +15,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (views, bookings, passengers, network, fleet, operations, mart, quality, analytics,
             itineraries, copies, load, network_graph, estimates, delay_model, commercial,
-            revenue, departures)
+            people, disruption, facts, revenue, departures)
 
 
 def all_jobs() -> dict[str, Job]:

@@ -47,7 +47,7 @@ def aircraft_type_utilization(aircrafts: DataFrame, flights_v: DataFrame,
         _count_if(done).alias("arrived_flights"),
         F.sum(F.when(done, F.col("actual_duration"))).alias("block_seconds"),
         F.sum(F.when(done, F.col("legs"))).alias("legs"))
-    return F.broadcast(aircrafts.select("aircraft_code", "model")).join(
+    return aircrafts.select("aircraft_code", "model").join(
         per_type, "aircraft_code", "left").select(
         "aircraft_code", "model",
         F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
@@ -169,7 +169,7 @@ def route_performance(flights: DataFrame, legs: DataFrame) -> DataFrame:
 
 def seats_per_type(seats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Seat counts per aircraft type (and ``by``): at most types x classes rows, broadcast."""
-    return F.broadcast(seats.groupBy("aircraft_code", *by).agg(F.count("*").alias("seats")))
+    return seats.groupBy("aircraft_code", *by).agg(F.count("*").alias("seats"))
 
 
 def flight_load_factor(flights: DataFrame, legs: DataFrame, seats: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def route_economics(flights: DataFrame, legs: DataFrame, seats: DataFrame,
     """
     per_flight = legs.groupBy("flight_id").agg(F.count("*").alias("legs"),
                                                F.sum("amount").alias("revenue"))
-    pos = F.broadcast(airports.select("airport_code", "latitude", "longitude"))
+    pos = airports.select("airport_code", "latitude", "longitude")
     dep = pos.select(F.col("airport_code").alias("departure_airport"),
                      F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1"))
     arr = pos.select(F.col("airport_code").alias("arrival_airport"),

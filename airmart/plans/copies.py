@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from airmart.functions.calendar import report_date
+from airmart.functions.durations import duration_seconds
 from airmart.plans.reports.statements import with_views
 from airmart.plans.views import FLIGHTS_VIEW_COLUMNS
 from airmart.session import run_location, shared_dir
@@ -81,10 +81,11 @@ def write_flights_copy(rows: DataFrame, target: str, fmt: str = "parquet") -> No
     into many small files.
     """
     writer = (rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").format(fmt)
-              .option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN))
+              .partitionBy(PARTITION_COLUMN))
     if is_location(target):
-        writer.save(target)
+        writer.option("partitionOverwriteMode", "static").save(target)
     else:
+        # The table is created anew; it would keep the option and never overwrite by date.
         writer.saveAsTable(target)
 
 
@@ -115,83 +116,162 @@ def flights_copy_for_date(spark: SparkSession, target: str, day: dt.date | str |
     return copy.where(F.col(PARTITION_COLUMN) == F.lit(day))
 
 
-def merge_flights(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Upsert by flight_id: every current row, plus previous rows whose id is not current."""
-    kept = previous.join(current.select("flight_id"), "flight_id", "left_anti")
-    return current.select(*FLIGHTS_COPY_SCHEMA.names).unionByName(
-        kept.select(*FLIGHTS_COPY_SCHEMA.names))
+class IncompleteCopyError(RuntimeError):
+    """There is data at the target, but no sign that writing it was ever finished."""
 
 
-def staging_location(target: str) -> str:
-    """Where the upsert keeps its last complete merged copy, beside ``target``."""
-    return f"{target.rstrip('/')}__merged"
+class _Files:
+    """Small marker files on whatever file system a location is on."""
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.path = spark._jvm.org.apache.hadoop.fs.Path
+        self.system = self.path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-def _complete(spark: SparkSession, location: str) -> bool:
-    """Whether a write to ``location`` committed (Spark leaves a _SUCCESS marker)."""
-    try:
-        spark.read.text(f"{location}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+    def exists(self, location: str) -> bool:
+        return self.system.exists(self.path(location))
+
+    def has_content(self, location: str) -> bool:
+        return self.exists(location) and len(self.system.listStatus(self.path(location))) > 0
+
+    def mark(self, location: str) -> None:
+        self.system.create(self.path(location), True).close()
+
+    def remove_mark(self, location: str) -> None:
+        self.system.delete(self.path(location), False)
 
 
-def _on_dates(df: DataFrame, dates: list) -> DataFrame:
-    """Rows whose partition date is one of ``dates`` (NULL included when listed)."""
-    known = [d for d in dates if d is not None]
-    cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col(PARTITION_COLUMN).isNull()
-    return df.where(cond)
+def change_location(spark: SparkSession, target: str) -> str:
+    """Where the upsert writes the new contents of the dates it changes, before the target."""
+    if is_location(target):
+        return f"{target.rstrip('/')}__change"
+    return f"{shared_dir(spark)}/{target}__change"
+
+
+def _clear_date(spark: SparkSession, target: str, day: dt.date | None, fmt: str) -> None:
+    """Leave a partition of the copy without rows."""
+    names = [n for n in FLIGHTS_COPY_SCHEMA.names if n != PARTITION_COLUMN]
+    if is_location(target):
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        schema = T.StructType([FLIGHTS_COPY_SCHEMA[n] for n in names])
+        (spark.createDataFrame([], schema).write.mode("overwrite").format(fmt)
+         .save(f"{target.rstrip('/')}/{PARTITION_COLUMN}={folder}"))
+    else:
+        value = "NULL" if day is None else f"DATE'{day.isoformat()}'"
+        spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({PARTITION_COLUMN} = {value}) "
+                  f"SELECT {', '.join('NULL' for _ in names)} WHERE false")
+
+
+def _apply_change(spark: SparkSession, target: str, fmt: str) -> None:
+    """Put the committed change into the target; doing it again gives the same table."""
+    change = change_location(spark, target)
+    rows = read_flights_copy(spark, change, fmt)
+    # A date that loses its last flight is in the change as a row without one.
+    days = {r[0]: r[1] for r in rows.groupBy(PARTITION_COLUMN).agg(F.count("flight_id")).collect()}
+    new = rows.where(F.col("flight_id").isNotNull()).hint("rebalance", PARTITION_COLUMN)
+    if is_location(target):
+        (new.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION_COLUMN).save(target))
+    else:
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "dynamic")
+        try:
+            new.write.insertInto(target, overwrite=True)
+        finally:
+            spark.conf.set(setting, before)
+    for day in (day for day, flights in days.items() if not flights):
+        _clear_date(spark, target, day, fmt)
+    _Files(spark, change).mark(f"{change}/_APPLIED")
+
+
+def _first_load(spark: SparkSession, current: DataFrame, target: str, fmt: str) -> bool:
+    """Write the extract if there is no copy yet; whether it did."""
+    if not is_location(target):
+        if spark.catalog.tableExists(target):
+            return False
+        write_flights_copy(current, target, fmt)  # in the catalog only once it is complete
+        return True
+    target = target.rstrip("/")
+    files, loading = _Files(spark, target), f"{target}__loading"
+    if files.exists(f"{target}/_SUCCESS"):
+        return False
+    if files.has_content(target) and not files.exists(loading):
+        raise IncompleteCopyError(f"{target} holds data without a _SUCCESS marker")
+    files.mark(loading)
+    write_flights_copy(current, target, fmt)
+    files.remove_mark(loading)
+    return True
 
 
 def upsert_flights_copy(spark: SparkSession, current: DataFrame, target: str,
                         fmt: str = "parquet") -> None:
     """Merge a new extract (flights_view rows plus date) into the partitioned copy at ``target``.
 
-    Only the dates the merge touches are rewritten: those of the extract's
-    rows and those the extract's flights were filed under before.  Each
-    touched date is rewritten from the merged rows with a dynamic partition
-    overwrite; untouched dates are not read or written.  When a touched date
-    would end up with no rows at all, a per-date rewrite cannot remove it, so
-    the whole copy is rewritten in two phases instead: the merged rows go to
-    a staging copy beside the target, then the target is replaced from it.
-
-    A rerun after a stop gives the same table: the merge starts from the
-    target when its last write committed (Spark's _SUCCESS marker, which a
-    whole-copy overwrite removes until it commits), else from the staging
-    copy, which a whole-copy rewrite always commits first.  A partly
-    committed per-date rewrite is merged again and converges, since every
-    date still holding an old row of an extract flight is touched again.
+    ``target`` is a storage location or a catalog table; without one yet, the extract is
+    written once.  Otherwise only the dates that the merge touches are written: those of
+    the extract's rows and those its flights were filed under before.  To find the latter,
+    the ids of the whole copy are read, but no other column of untouched dates.
+
+    A rerun after a stop at any moment gives the same table.  The complete new contents of
+    the touched dates are committed beside the target first, and a change that was committed
+    but not fully applied is applied again before anything else.  Data at a location that no
+    finished write left there raises :class:`IncompleteCopyError`.
     """
-    if not is_location(target):
-        raise ValueError("the flights copy upsert writes to a storage location")
     shared_dir(spark)
-    staging = staging_location(target)
-    if _complete(spark, target):
-        previous, from_target = read_flights_copy(spark, target, fmt), True
-    elif _complete(spark, staging):
-        previous, from_target = read_flights_copy(spark, staging, fmt), False
-    else:
-        previous, from_target = spark.createDataFrame([], FLIGHTS_COPY_SCHEMA), False
     current = current.select(*FLIGHTS_COPY_SCHEMA.names)
+    change = change_location(spark, target)
+    files = _Files(spark, change)
+    if files.exists(f"{change}/_SUCCESS") and not files.exists(f"{change}/_APPLIED"):
+        _apply_change(spark, target, fmt)
+    if _first_load(spark, current, target, fmt):
+        return
+    previous = read_flights_copy(spark, target, fmt)
     ids = current.select("flight_id")
-    # Dates touched by the merge: a calendar's worth of values at most.
-    touched = [r[0] for r in previous.join(ids, "flight_id", "left_semi").select(PARTITION_COLUMN)
-               .unionByName(current.select(PARTITION_COLUMN)).distinct().collect()]
-    kept = previous.join(ids, "flight_id", "left_anti")
-    if from_target:
-        rewritten = current.unionByName(_on_dates(kept, touched)).checkpoint(eager=True)
-        filled = {r[0] for r in rewritten.select(PARTITION_COLUMN).distinct().collect()}
-        if all(d in filled for d in touched):
-            if touched:
-                (rewritten.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").format(fmt)
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN)
-                 .save(target))
-            return
-    merged = current.unionByName(kept).checkpoint(eager=True)
-    write_flights_copy(merged, staging, fmt)
-    write_flights_copy(read_flights_copy(spark, staging, fmt), target, fmt)
+    moved = previous.select("flight_id", PARTITION_COLUMN).join(ids, "flight_id", "left_semi")
+    touched = (moved.select(PARTITION_COLUMN).unionByName(current.select(PARTITION_COLUMN))
+               .distinct().checkpoint())
+    # At most a calendar's worth of dates.
+    days = [r[0] for r in touched.collect()]
+    listed = F.col(PARTITION_COLUMN).isin([d for d in days if d is not None])
+    if None in days:
+        listed = F.coalesce(listed, F.lit(True))
+    rows = current.unionByName(previous.where(listed).select(*FLIGHTS_COPY_SCHEMA.names)
+                               .join(ids, "flight_id", "left_anti"))
+    emptied = touched.join(rows.select(F.col(PARTITION_COLUMN).alias("filled")).distinct(),
+                           F.col(PARTITION_COLUMN).eqNullSafe(F.col("filled")), "left_anti")
+    write_flights_copy(rows.unionByName(emptied, allowMissingColumns=True), change, fmt)
+    _apply_change(spark, target, fmt)
+
+
+def utc_wall_clock(instant: str) -> F.Column:
+    """A zoned time as the wall clock of UTC, whatever the session's time zone."""
+    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, "
+                  f"CAST(unix_micros({instant}) AS DECIMAL(20, 0)) / 1000000)")
+
+
+def from_database(flights_v: DataFrame) -> DataFrame:
+    """The database's flights view in the warehouse's types: UTC wall clocks and whole seconds.
+
+    The database delivers zoned times and durations as interval text.
+    """
+    times = ("scheduled_departure", "scheduled_arrival", "actual_departure", "actual_arrival")
+    durations = ("scheduled_duration", "actual_duration")
+    return flights_v.withColumns({**{c: utc_wall_clock(c) for c in times},
+                                  **{c: duration_seconds(c) for c in durations}})
+
+
+def import_flights(flights_v: DataFrame, target: str, fmt: str = "parquet") -> None:
+    """Replace the partitioned flights copy by the database's own flights view."""
+    copy_flights_by_departure_date(from_database(flights_v), target, fmt=fmt)
+
+
+def import_flights_from_database(spark: SparkSession, url: str, target: str,
+                                 table: str = "flights_v", user: str | None = None,
+                                 password: str | None = None, driver: str | None = None,
+                                 num_partitions: int = 16, fmt: str = "parquet") -> None:
+    """Read the flights view over JDBC, in ranges of ``flight_id``, and copy it to ``target``."""
+    import_flights(read_jdbc(spark, url, table, user=user, password=password, driver=driver,
+                             partition_column="flight_id", num_partitions=num_partitions), target, fmt)
 
 
 def run_copy_seats_snapshot(spark: SparkSession, source_dir: str,

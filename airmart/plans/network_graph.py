@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmart.operators.graph import connected_components, shortest_hops
-from airmart.plans.reports.network import DEFAULT_ORIGIN
 from airmart.plans.reports.statements import with_views
 from airmart.sources.model import load_model
 
@@ -21,12 +20,24 @@ def city_edges(routes: DataFrame) -> DataFrame:
         dep.alias("src"), arr.alias("dst")).distinct()
 
 
-def cities_reachable_from_origin(routes: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
-    """Cities other than ``origin`` reachable from it, with the least number of flights."""
-    spark = routes.sparkSession
-    sources = spark.createDataFrame([(origin,)], "source string")
+def busiest_city(flights_v: DataFrame) -> DataFrame:
+    """The city that most flights leave from, the smallest of equals, as ``source``; or no row."""
+    counts = (flights_v.where(F.col("departure_city").isNotNull()).groupBy("departure_city")
+              .agg(F.count("*").alias("n")))
+    return (counts.agg(F.min_by("departure_city", F.struct(-F.col("n"), "departure_city"))
+                       .alias("source")).where(F.col("source").isNotNull()))
+
+
+def cities_reachable_from_origin(flights_v: DataFrame, routes: DataFrame,
+                                 origin: str | None = None) -> DataFrame:
+    """Cities other than ``origin`` reachable from it, with the least number of flights.
+
+    Without an ``origin`` the search starts from the busiest city.
+    """
+    sources = busiest_city(flights_v) if origin is None else \
+        routes.sparkSession.createDataFrame([(origin,)], "source string")
     hops = shortest_hops(city_edges(routes), sources)
-    return hops.where(F.col("node") != origin).select(F.col("node").alias("city"), "hops")
+    return hops.where(F.col("node") != F.col("source")).select(F.col("node").alias("city"), "hops")
 
 
 def min_transfers_between_cities(routes: DataFrame) -> DataFrame:
@@ -46,7 +57,8 @@ def route_network_components(airports: DataFrame, routes: DataFrame) -> DataFram
 
 
 def run_cities_reachable_from_origin(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cities_reachable_from_origin(load_model(spark, source_dir).routes_view)
+    m = load_model(spark, source_dir)
+    return cities_reachable_from_origin(m.flights_view, m.routes_view)
 
 
 def run_min_transfers_between_cities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,10 +77,12 @@ n AS (SELECT count(DISTINCT city) AS cities FROM airports)
 """
 
 CITIES_REACHABLE_FROM_ORIGIN_SQL = with_views(_EDGES + """,
-r(city, hops) AS (SELECT 'Москва', 0
+o AS (SELECT departure_city AS origin FROM fv WHERE departure_city IS NOT NULL
+      GROUP BY departure_city ORDER BY count(*) DESC, departure_city LIMIT 1),
+r(city, hops) AS (SELECT origin, 0 FROM o
                   UNION SELECT e.d, r.hops + 1 FROM r JOIN e ON e.s = r.city
                   WHERE r.hops < (SELECT cities FROM n))
-SELECT city, CAST(min(hops) AS INTEGER) AS hops FROM r WHERE city <> 'Москва' GROUP BY city""")
+SELECT city, CAST(min(hops) AS INTEGER) AS hops FROM r WHERE city <> (SELECT origin FROM o) GROUP BY city""")
 
 MIN_TRANSFERS_BETWEEN_CITIES_SQL = with_views(_EDGES + """,
 r(src, city, hops) AS (SELECT DISTINCT s, s, 0 FROM e

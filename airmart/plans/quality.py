@@ -2,14 +2,13 @@
 
 Every check runs on distinct rows, so an exact repeat is one row.  Foreign-key
 checks are anti/left joins on keys; the dimension sides (airports,
-aircrafts) are small and broadcast by Catalyst's size check, the fact sides
-(tickets, legs) meet in sort-merge joins, and the skew of the hot flight is
-split by adaptive execution.
+aircrafts) are small and broadcast by Catalyst's size check.  Legs are counted
+per flight before they meet the flights where counts are asked for; where the
+legs themselves are, adaptive execution splits the flight with the most.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +68,15 @@ def _checks_by_key(df: DataFrame, key: list[str], flags: dict[str, "F.Column"])
         *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in flags])
 
 
+def _legs_without(legs: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
+    """One row: how many legs refer to a ``key`` that is unknown.
+
+    Legs are counted per key first, so a flight with many legs joins as one row.
+    """
+    counts = legs.groupBy(key).agg(F.count("*").alias("n"))
+    return counts.join(known.select(key).distinct(), key, "left_anti").agg(F.sum("n").alias(name))
+
+
 def validate_model(m: AirlineModel) -> DataFrame:
     """One row per check with the number of distinct rows breaking it."""
     bookings, tickets, flights, legs = m.bookings, m.tickets, m.flights.distinct(), m.ticket_flights
@@ -97,12 +105,10 @@ def validate_model(m: AirlineModel) -> DataFrame:
             "missing_actual_time": missing_actual_time(),
             "arrival_before_departure": F.coalesce(arrival_before_departure(), F.lit(False)),
         })),
-        rows("ticket_flights", _checks_by_key(
-            legs.join(_flag(tickets, "ticket_no", "_t"), "ticket_no", "left")
-                .join(_flag(flights, "flight_id", "_f"), "flight_id", "left"),
-            ["ticket_no", "flight_id"],
-            {"unknown_ticket": F.col("_t").isNull(), "unknown_flight": F.col("_f").isNull(),
-             "null_amount": F.col("amount").isNull()})),
+        rows("ticket_flights", _checks_by_key(legs, ["ticket_no", "flight_id"],
+                                              {"null_amount": F.col("amount").isNull()})),
+        rows("ticket_flights", _legs_without(legs, tickets, "ticket_no", "unknown_ticket")),
+        rows("ticket_flights", _legs_without(legs, flights, "flight_id", "unknown_flight")),
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -142,7 +148,8 @@ def bookings_without_tickets(bookings: DataFrame, tickets: DataFrame) -> DataFra
 
 def flights_without_passengers(flights: DataFrame, legs: DataFrame) -> DataFrame:
     """Flights on which no ticket holds a leg, any status."""
-    return (flights.join(legs.select("flight_id"), "flight_id", "left_anti")
+    # One row per flight enters the join, however many legs a flight carries.
+    return (flights.join(legs.select("flight_id").distinct(), "flight_id", "left_anti")
             .select("flight_id", "flight_no", "status", "scheduled_departure"))
 
 
@@ -174,11 +181,15 @@ def booking_total_mismatch(bookings: DataFrame, tickets: DataFrame, legs: DataFr
 
 
 def classify_legs(legs: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
-    """Distinct legs with ``reason``: NULL when clean, else which foreign key is unknown."""
+    """Distinct legs with ``reason``: NULL when clean, else which foreign key is unknown.
+
+    ``flights`` has one row per flight.  With no aggregation on that side, Spark can split
+    the join where one flight carries a large share of the legs.
+    """
     t = F.col("_t").isNull()
     f = F.col("_f").isNull()
     return (legs.join(_flag(tickets, "ticket_no", "_t"), "ticket_no", "left")
-            .join(_flag(flights, "flight_id", "_f"), "flight_id", "left")
+            .join(flights.select("flight_id", F.lit(True).alias("_f")), "flight_id", "left")
             .select("ticket_no", "flight_id", "fare_conditions", "amount",
                     F.when(t & f, "unknown_ticket_and_flight").when(t, "unknown_ticket")
                     .when(f, "unknown_flight").alias("reason")))
@@ -186,17 +197,10 @@ def classify_legs(legs: DataFrame, tickets: DataFrame, flights: DataFrame) -> Da
 
 def quarantine_orphan_legs(legs: DataFrame, tickets: DataFrame, flights: DataFrame,
                            clean_target: str, quarantine_target: str) -> None:
-    """Write clean legs and quarantined legs (with reason) to two tables.
-
-    The classified legs are persisted once and both tables are written from
-    them; a lost block is recomputed from its lineage.
-    """
-    classified = classify_legs(legs, tickets, flights).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(classified.where(F.col("reason").isNull()).drop("reason"), clean_target)
-        write_table(classified.where(F.col("reason").isNotNull()), quarantine_target)
-    finally:
-        classified.unpersist()
+    """Write clean legs and quarantined legs (with reason) to two tables."""
+    classified = classify_legs(legs, tickets, flights)
+    write_table(classified.where(F.col("reason").isNull()).drop("reason"), clean_target)
+    write_table(classified.where(F.col("reason").isNotNull()), quarantine_target)
 
 
 CONTACT_SCHEMA = "phone string, email string, remark string"

@@ -21,11 +21,11 @@ def flights_view(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Each flight with the cities of both airports and both durations in seconds.
 
     ``airports`` is lookup data whose size does not grow with the
-    bookings (a few hundred rows), so it is broadcast: both lookups are
-    map-side hash joins and the flights are never shuffled.  Unknown airport
-    codes give a NULL city.
+    bookings, so Spark broadcasts it by its size: both lookups are map-side
+    hash joins and the flights are never shuffled.  Unknown airport codes give
+    a NULL city.
     """
-    cities = F.broadcast(airports.select("airport_code", "city"))
+    cities = airports.select("airport_code", "city")
     dep = cities.select(F.col("airport_code").alias("departure_airport"),
                         F.col("city").alias("departure_city"))
     arr = cities.select(F.col("airport_code").alias("arrival_airport"),

@@ -7,6 +7,7 @@ master, memory and the shared checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,19 +44,17 @@ def get_session(app_name: str = "airmart", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, as named by ``spark.checkpoint.dir``.
 
-    On a cluster the deployment names a shared (distributed) folder there, and
-    it is used as is.  Only when no checkpoint folder is configured, as in a
-    local test session, a fresh local folder is made and registered as the
-    checkpoint folder of this session.
+    The deployment names a shared (distributed) folder there, and it is used as is.  A
+    session on the local machine alone may leave it out and gets a fresh local folder;
+    on a cluster that folder would be out of the executors' reach, so it is an error.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = sc.getCheckpointDir()
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="airmart-checkpoints-")
-        sc.setCheckpointDir(base)
-    elif sc.getCheckpointDir() is None:
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
 

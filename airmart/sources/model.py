@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmart.sources.schemas import REPEAT_KEYS, TABLE_SCHEMAS
+from airmart.sources.schemas import FLIGHT_TAILS, REPEAT_KEYS, TABLE_SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -25,31 +25,23 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-# Columns found at each checked location, so a series of jobs in one process
-# checks every extract once.
-_CHECKED: dict[tuple[str, str], frozenset[str]] = {}
-
-
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                strict: bool = True) -> DataFrame:
     """Read one raw table with its declared schema.
 
     With ``strict`` the file's own schema is checked first, so a missing
     column fails loudly instead of turning into a column of NULLs.  Only a
-    file footer is read for that check, once per location and process.
+    file footer is read for that check.
     """
-    schema = TABLE_SCHEMAS[name]
+    schema = FLIGHT_TAILS if name == "flight_tails" else TABLE_SCHEMAS[name]
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
     if strict:
-        found = _CHECKED.get((fmt, path))
-        if found is None:
-            found = frozenset(reader.load(path).columns)
+        found = reader.load(path).columns
         missing = [f.name for f in schema.fields if f.name not in found]
         if missing:
             raise MissingColumnError(f"{name} at {path} lacks columns {missing}")
-        _CHECKED[(fmt, path)] = found
     return reader.schema(schema).load(path)
 
 
@@ -94,8 +86,17 @@ class AirlineModel:
 
     def clean(self, name: str) -> DataFrame:
         """The table with one copy of each row."""
-        df = self.raw(name)
-        return df.distinct() if name in REPEAT_KEYS and not self.clean_input else df
+        return self._once(name, self.raw(name))
+
+    def _once(self, name: str, df: DataFrame) -> DataFrame:
+        """One copy of each row, with the rows spread by the first column of the key.
+
+        The next join is on that column, so the shuffle that brings copies together
+        serves it too.
+        """
+        if name not in REPEAT_KEYS or self.clean_input:
+            return df
+        return df.repartition(REPEAT_KEYS[name][0]).distinct()
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The key and ``columns`` of a table, one copy of each row.
@@ -109,8 +110,7 @@ class AirlineModel:
         if not columns:
             return self.clean(name)
         key = REPEAT_KEYS.get(name, ())
-        df = self.raw(name).select(*dict.fromkeys([*key, *columns]))
-        return df.distinct() if key and not self.clean_input else df
+        return self._once(name, self.raw(name).select(*dict.fromkeys([*key, *columns])))
 
     def keys(self, name: str) -> DataFrame:
         """Key values of a table, repeats kept: enough for semi- and anti-joins."""

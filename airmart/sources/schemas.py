@@ -45,10 +45,13 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "ticket_flights": TICKET_FLIGHTS,
 }
 
+# Which aircraft flies a flight; delivered beside the model, not part of it.
+FLIGHT_TAILS = _struct(("flight_id", T.LongType()), ("tail_number", _S))
+
 # Tables whose extracts may carry exact repeated rows, with their keys.  Rows
-# that agree on the key are copies of each other, so keeping one row per key
-# is the same as keeping one copy of each row, and it hashes only the key.
-# The other four tables are keyed and arrive without repeats.
+# that agree on the key are copies of each other, so the distinct rows of any
+# columns that include the key are one per row of the clean table.
+# The other tables are keyed and arrive without repeats.
 REPEAT_KEYS: dict[str, tuple[str, ...]] = {
     "bookings": ("book_ref",),
     "tickets": ("ticket_no",),

@@ -3,27 +3,23 @@
 Legs are de-duplicated on (ticket_no, flight_id) with streaming state that
 never expires, because a repeated leg may arrive arbitrarily late; on a
 cluster the RocksDB state store keeps that state on local disk with
-checkpointed changelogs.  The running totals of the flights a micro-batch
-touched are emitted in update mode and upserted into a table keyed by
-flight_id.  The table is partitioned by a hash bucket of the key, so a batch
-rewrites only the buckets it touched, and rewriting a bucket with the same
-totals changes nothing: a replayed batch leaves the table as it was.
+checkpointed changelogs.  A micro-batch emits the running totals of the flights
+it touched and writes just those, under its own number.  A flight's totals are
+its row of the highest number.  A batch replayed after a stop replaces its own
+rows and no others, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from airmart.session import run_location, shared_dir
+from airmart.session import run_location
 from airmart.sources.schemas import TICKET_FLIGHTS
 
-BUCKET_COLUMN = "bucket"
-BUCKETS = 64
-TOTALS_SCHEMA = "flight_id bigint, legs bigint, revenue decimal(20,2), bucket int"
+TOTALS_SCHEMA = "flight_id bigint, legs bigint, revenue decimal(20,2), whole boolean, batch bigint"
+BATCHES_PER_SNAPSHOT = 100
 
 
 def running_flight_revenue(legs: DataFrame) -> DataFrame:
@@ -33,33 +29,16 @@ def running_flight_revenue(legs: DataFrame) -> DataFrame:
         F.count("*").alias("legs"), F.sum("amount").cast("decimal(20,2)").alias("revenue"))
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
-def upsert_totals(spark: SparkSession, updates: DataFrame, target: str,
-                  buckets: int = BUCKETS) -> None:
-    """Replace the rows of ``updates``' flights in the keyed totals table at ``target``."""
-    shared_dir(spark)
-    updates = updates.withColumn(BUCKET_COLUMN, _bucket("flight_id", buckets)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        # At most ``buckets`` small integers: the partitions this batch rewrites.
-        touched = [r[0] for r in updates.select(BUCKET_COLUMN).distinct().collect()]
-        if not touched:
-            return
-        try:
-            previous = spark.read.schema(TOTALS_SCHEMA).parquet(target)
-            previous.columns
-        except AnalysisException:
-            previous = spark.createDataFrame([], TOTALS_SCHEMA)
-        kept = (previous.where(F.col(BUCKET_COLUMN).isin(touched))
-                .join(updates.select("flight_id"), "flight_id", "left_anti"))
-        merged = updates.select(*previous.columns).unionByName(kept).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET_COLUMN).parquet(target))
-    finally:
-        updates.unpersist()
+def write_totals(updates: DataFrame, batch: int, target: str) -> None:
+    """Store the totals that a micro-batch changed, replacing what the same batch wrote before.
+
+    Every ``BATCHES_PER_SNAPSHOT`` batches, the totals of all flights are written as well,
+    so that readers need no older batch.
+    """
+    updates.write.mode("overwrite").parquet(f"{target}/whole=false/batch={batch}")
+    if batch % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1:
+        (current_flight_revenue(updates.sparkSession, target, batch).write.mode("overwrite")
+         .parquet(f"{target}/whole=true/batch={batch}"))
 
 
 def start_flight_revenue_stream(spark: SparkSession, source_path: str, target: str,
@@ -77,7 +56,7 @@ def start_flight_revenue_stream(spark: SparkSession, source_path: str, target: s
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     totals = running_flight_revenue(reader.parquet(source_path))
     writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, _: upsert_totals(spark, batch, target))
+              .foreachBatch(lambda rows, batch: write_totals(rows, batch, target))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -86,9 +65,21 @@ def start_flight_revenue_stream(spark: SparkSession, source_path: str, target: s
     return writer.start()
 
 
-def current_flight_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """The totals table: one row per flight seen so far."""
-    return spark.read.schema(TOTALS_SCHEMA).parquet(target).drop(BUCKET_COLUMN)
+def current_flight_revenue(spark: SparkSession, target: str,
+                           batch: int | None = None) -> DataFrame:
+    """The latest totals: one row per flight seen so far, or seen up to a batch.
+
+    Reads the last complete snapshot before that and the changes since.
+    """
+    rows = spark.read.schema(TOTALS_SCHEMA).parquet(target)
+    if batch is not None:
+        # A snapshot of this very batch may be a stopped attempt.
+        rows = rows.where((F.col("batch") < batch) | (F.col("batch") == batch) & ~F.col("whole"))
+    snapshot = rows.where("whole").agg(F.max("batch")).first()[0]
+    if snapshot is not None:
+        rows = rows.where((F.col("batch") > snapshot) | (F.col("batch") == snapshot) & F.col("whole"))
+    return rows.groupBy("flight_id").agg(
+        F.max_by(F.struct("legs", "revenue"), "batch").alias("t")).select("flight_id", "t.*")
 
 
 def run_flight_revenue_stream(spark: SparkSession, source_dir: str,

@@ -9,7 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("airports", "aircrafts", "seats", "flights", "bookings", "tickets", "ticket_flights")
+TABLES = ("airports", "aircrafts", "seats", "flights", "bookings", "tickets", "ticket_flights",
+          "flight_tails")
 
 
 @pytest.fixture(scope="session")

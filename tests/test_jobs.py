@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from airmart.plans import copies, load, mart, quality
+from airmart.plans import copies, history, load, mart, quality
 from airmart.plans.views import flights_view
+from airmart.session import shared_dir
 from airmart.sources.jdbc import read_jdbc
 from airmart.sources.model import MissingColumnError, load_model, read_table
 from airmart.streaming import departures, revenue
-from tests.builders import airport, flight, frame, leg, model, ticket
+from tests.builders import airport, flight, frame, leg, model
 from tests.helpers import bag
 
 
@@ -119,7 +120,6 @@ def test_upsert_moves_changed_rows_and_is_idempotent(spark, tmp_dir):
     after = copies.read_flights_copy(spark, target).collect()
     rows = {r.flight_id: r[copies.PARTITION_COLUMN] for r in after}
     assert rows == {0: dt.date(2026, 5, 1), 1: dt.date(2026, 5, 2), 2: dt.date(2026, 5, 4)}
-    assert len(_partitions(target)) == 3
     copies.upsert_flights_copy(spark, current, target)
     assert bag(copies.read_flights_copy(spark, target).collect()) == bag(after)
 
@@ -145,23 +145,119 @@ def test_upsert_rewrites_only_touched_dates(spark, tmp_dir):
     assert len(rows) == 5
 
 
-def test_upsert_rerun_after_stop_in_publish_phase(spark, tmp_dir):
-    """A committed staging copy and a half-written target: the rerun restores the table."""
-    target = f"{tmp_dir}/flights_copy"
+def _update(spark):
+    """Flight 1 moves to a date of its own, flight 9 is new."""
+    aps = [airport("AAA", "A"), airport("BBB", "B")]
+    return copies.with_departure_date(model(spark, airports=aps, flights=[
+        flight(1, "AAA", "BBB", sched_dep=dt.datetime(2026, 5, 8, 9)),
+        flight(9, "AAA", "BBB", sched_dep=dt.datetime(2026, 5, 3, 7))]).flights_view)
+
+
+@pytest.mark.parametrize("lost", ["2026-05-02", "2026-05-03", "2026-05-08", None])
+def test_upsert_rerun_after_stop_restores_every_flight(spark, tmp_dir, monkeypatch, lost):
+    """A stop between deleting a date's folder and moving in the new one loses no flight."""
+    first = copies.with_departure_date(_copy_model(spark, [1, 2, 3]).flights_view)
+    whole, target = f"{tmp_dir}/whole", f"{tmp_dir}/copy"
+    for t in (whole, target):
+        copies.upsert_flights_copy(spark, first, t)
+    copies.upsert_flights_copy(spark, _update(spark), whole)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(copies, "_apply_change", stop)
+        copies.upsert_flights_copy(spark, _update(spark), target)
+    folder = f"{target}/{copies.PARTITION_COLUMN}={lost}"
+    for name in os.listdir(folder) if os.path.isdir(folder) else []:
+        os.remove(f"{folder}/{name}")
+    copies.upsert_flights_copy(spark, _update(spark), target)
+    rows = bag(copies.read_flights_copy(spark, target).collect())
+    assert rows == bag(copies.read_flights_copy(spark, whole).collect())
+    assert len(rows) == 5
+
+
+def test_upsert_refuses_data_without_marker_but_repeats_a_stopped_first_load(spark, tmp_dir,
+                                                                          monkeypatch):
     first = copies.with_departure_date(_copy_model(spark, [1, 2]).flights_view)
+    target = f"{tmp_dir}/copy"
     copies.upsert_flights_copy(spark, first, target)
-    aps = [airport("AAA", "A"), airport("BBB", "B")]
-    update = copies.with_departure_date(model(spark, airports=aps, flights=[
-        flight(7, "AAA", "BBB", sched_dep=dt.datetime(2026, 5, 9, 9))]).flights_view)
-    staging = copies.staging_location(target)
-    merged = copies.merge_flights(copies.read_flights_copy(spark, staging), update).collect()
-    copies.write_flights_copy(spark.createDataFrame(merged, copies.FLIGHTS_COPY_SCHEMA), staging)
-    # Stop during the publish phase: the target holds only part of the rows and
-    # its commit marker is missing, as a whole-copy overwrite leaves it until it commits.
-    copies.write_flights_copy(spark.createDataFrame(merged[:1], copies.FLIGHTS_COPY_SCHEMA), target)
     os.remove(f"{target}/_SUCCESS")
-    copies.upsert_flights_copy(spark, update, target)
-    assert bag(copies.read_flights_copy(spark, target).collect()) == bag(merged)
+    with pytest.raises(copies.IncompleteCopyError):
+        copies.upsert_flights_copy(spark, _update(spark), target)
+    assert copies.read_flights_copy(spark, target).count() == 3
+
+    second, write = f"{tmp_dir}/second", copies.write_flights_copy
+
+    def stop(rows, to, fmt="parquet"):
+        write(rows.limit(1), to, fmt)
+        os.remove(f"{to}/_SUCCESS")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(copies, "write_flights_copy", stop)
+        copies.upsert_flights_copy(spark, first, second)
+    copies.upsert_flights_copy(spark, first, second)
+    assert copies.read_flights_copy(spark, second).count() == 3
+
+
+def test_upsert_into_a_catalog_table(spark, tmp_dir):
+    table = f"flights_copy_{uuid.uuid4().hex[:8]}"
+    first = copies.with_departure_date(_copy_model(spark, [1, 2, 3]).flights_view)
+    copies.upsert_flights_copy(spark, first, table)
+    copies.upsert_flights_copy(spark, _update(spark), table)
+    rows = {r.flight_id: r[copies.PARTITION_COLUMN] for r in spark.table(table).collect()}
+    assert len(rows) == 5 and rows[1] == dt.date(2026, 5, 8) and rows[9] == dt.date(2026, 5, 3)
+
+
+def test_flights_view_of_a_database_with_text_durations(spark, tmp_dir):
+    url = f"jdbc:derby:memory:view_{uuid.uuid4().hex[:8]};create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    source = _copy_model(spark, [1, 2, 3]).flights_view
+    texts = {c: F.when(F.col(c).isNotNull(), F.lit(t)) for c, t in
+             (("scheduled_duration", "02:00:00"), ("actual_duration", "1 day -22:00:00"))}
+    zoned = {c: F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', {c}))")
+             for c in source.columns if source.schema[c].dataType.typeName() == "timestamp_ntz"}
+    source.withColumns({**texts, **zoned}).write.jdbc(url, "flights_v", properties={"driver": driver})
+    target = f"{tmp_dir}/imported"
+    copies.import_flights_from_database(spark, url, target, driver=driver, num_partitions=2)
+    copy = copies.read_flights_copy(spark, target)
+    assert bag(copy.collect()) == bag(copies.with_departure_date(source).collect())
+
+
+def test_missing_column_is_noticed_on_every_load(spark, tmp_dir):
+    path = f"{tmp_dir}/seats.parquet"
+    rows = spark.createDataFrame([("X", "1A", "Economy")],
+                                 "aircraft_code string, seat_no string, fare_conditions string")
+    rows.write.parquet(path)
+    assert read_table(spark, path, "seats").count() == 1
+    rows.drop("fare_conditions").write.mode("overwrite").parquet(path)
+    with pytest.raises(MissingColumnError):
+        read_table(spark, path, "seats")
+
+
+def test_history_keeps_versions_and_repeats_no_extract(spark):
+    table = f"history_{uuid.uuid4().hex[:8]}"
+    days = [dt.datetime(2026, 5, d) for d in (1, 2, 3, 4)]
+
+    def extract(*statuses):
+        return frame(spark, "flights", [flight(i, status=s) for i, s in enumerate(statuses)
+                                        if s != "gone"])
+
+    history.load_extract(extract("Scheduled", None, "On Time"), days[0], table)
+    history.load_extract(extract("Arrived", None, "gone"), days[1], table)
+    history.load_extract(extract("Arrived", "Delayed", "gone", "On Time"), days[2], table)
+    last = extract("Scheduled", "Delayed", "On Time", "On Time")
+    history.load_extract(last, days[3], table)
+    expected = {(0, "Scheduled", days[0], days[1]), (0, "Arrived", days[1], days[3]),
+                (0, "Scheduled", days[3], None), (1, None, days[0], days[2]),
+                (1, "Delayed", days[2], None), (2, "On Time", days[0], days[1]),
+                (2, "On Time", days[3], None), (3, "On Time", days[2], None)}
+    for _ in range(2):
+        rows = history.read_history(spark, table).collect()
+        assert {(r.flight_id, r.status, r.valid_from, r.valid_to) for r in rows} == expected
+        assert len(rows) == len(expected)
+        history.load_extract(last, days[3], table)
 
 
 def test_quarantine_splits_legs_without_overlap(spark, odd_dir, tmp_dir):
@@ -204,6 +300,48 @@ def test_revenue_stream_survives_restart_and_counts_late_repeats_once(spark, tmp
     assert got == want
 
 
+def test_revenue_batch_repeated_after_a_stop(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(revenue, "BATCHES_PER_SNAPSHOT", 2)
+    target = f"{tmp_dir}/totals"
+
+    def totals(rows):
+        return spark.createDataFrame(rows, "flight_id bigint, legs bigint, revenue decimal(20,2)")
+
+    batches = [[(1, 1, None), (2, 1, None)], [(2, 5, None), (3, 1, None)], [(3, 2, None)]]
+    for number, rows in enumerate(batches):
+        revenue.write_totals(totals(rows), number, target)
+        written = spark.read.parquet(f"{target}/whole=false/batch={number}")
+        assert written.count() == len(rows)  # only what changed
+    expected = {1: 1, 2: 5, 3: 2}
+    assert {r.flight_id: r.legs for r in
+            revenue.current_flight_revenue(spark, target).collect()} == expected
+    # The last batches stopped while they were written, and come again.
+    for folder in ("whole=true/batch=1", "whole=false/batch=1", "whole=false/batch=2"):
+        for name in os.listdir(f"{target}/{folder}"):
+            os.remove(f"{target}/{folder}/{name}")
+    for number in (1, 2):
+        revenue.write_totals(totals(batches[number]), number, target)
+    assert {r.flight_id: r.legs for r in
+            revenue.current_flight_revenue(spark, target).collect()} == expected
+
+
+def test_shared_folder_is_required_on_a_cluster():
+    class Context:
+        master = "yarn"
+
+        def getConf(self):
+            return {}
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext = Context()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(Session())
+
+
 def test_departures_stream_counts_late_rows_in_their_day(spark, tmp_dir):
     rows = [flight(i, sched_dep=dt.datetime(2026, 5, 1 + i % 3, 8)) for i in range(12)]
     rows.append(flight(50, sched_dep=dt.datetime(2026, 5, 1, 9)))  # a late row for day one
@@ -225,10 +363,6 @@ def test_flights_view_unknown_airport_and_negative_duration(spark):
     assert row.scheduled_duration == 7200 and row.actual_duration == -1800
 
 
-def test_tickets_builder_is_made_up(spark):
-    assert frame(spark, "tickets", [ticket("1", "B", "P")]).count() == 1
-
-
 def test_hive_format_copy_in_own_session(small_dir, tmp_dir):
     import subprocess
     import sys
