@@ -18,20 +18,22 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airmart.llm.running import with_start
+from airmart.llm.textscan import Texts, group_sizes, slices, spread, texts
 from airmart.session import run_location
 
 RECORDS_PER_FILE = 1 << 14
-CACHED_WORDS = 500_000
+CACHED_WORDS = 2_000_000
 _LENGTH, _CHECK, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
 
 
@@ -62,40 +64,83 @@ def unframe(data: bytes, at: int) -> tuple[int, np.ndarray, int]:
     return key, np.frombuffer(payload, f"<u{width}", offset=_HEAD.size), end + 5
 
 
+@dataclass
+class KnownWords:
+    """Ids of words by the hash of the word, in ascending order of hashes."""
+
+    words: np.ndarray
+    begin: np.ndarray
+    size: np.ndarray
+    ids: np.ndarray
+
+    def merged(self, other: KnownWords) -> KnownWords:
+        words = np.concatenate([self.words, other.words])
+        order = np.argsort(words)
+        return KnownWords(words[order],
+                          np.concatenate([self.begin, other.begin + len(self.ids)])[order],
+                          np.concatenate([self.size, other.size])[order],
+                          np.concatenate([self.ids, other.ids]))
+
+
 class WordEncoder:
     """Encodes texts word by word, for tokenizers that never join words over white space.
 
-    Each different word is encoded once and its ids are remembered.
+    Each different word is encoded once and its ids are remembered, as tables whose
+    sizes at least double from the last to the first.
     """
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, words
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, np.uint32).tobytes())
-                          for word, e in zip(new, found, strict=True))
-        return [self.known[word] for word in words]
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a text column in order, and where each text begins; null is empty."""
-        words = pc.ascii_split_whitespace(column.fill_null(""))
-        coded = words.flatten().dictionary_encode()
-        each = self._ids(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        flat = np.frombuffer(b"".join(each), np.uint32)
-        word = coded.indices.to_numpy()
-        begin = (np.cumsum(size) - size)[word]
-        count = size[word]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        ids = flat[np.repeat(begin - ends[:-1], count) + np.arange(ends[-1])]
-        offsets = np.asarray(words.offsets)
-        return ids, ends[offsets - offsets[0]]
+        self.known: list[KnownWords] = []
+
+    def _learn(self, words: np.ndarray, texts_: list[str]) -> None:
+        found = []
+        for at in range(0, len(texts_), 4096):
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(
+                texts_[at:at + 4096], add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), f"<u{self.width}", int(size.sum()))
+        new = KnownWords(words, np.cumsum(size) - size, size, ids)
+        if sum(len(k.words) for k in self.known) > CACHED_WORDS:
+            self.known = []
+        while self.known and len(self.known[-1].words) < 2 * len(new.words):
+            new = self.known.pop().merged(new)
+        self.known.append(new)
+
+    def encode(self, t: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and where those of each text begin and end."""
+        start, end, owner = t.words
+        hashes = t.hashes(start, end)
+        first, _, word = group_sizes(hashes)
+        different = hashes[first]
+        size, ids = np.zeros(len(first), np.int64), []
+        missing = np.arange(len(first))
+        places = []
+        for turn in range(2):
+            for known in self.known if turn == 0 else self.known[-1:]:
+                if not len(missing) or not len(known.words):
+                    continue
+                at = np.searchsorted(known.words, different[missing])
+                at[at == len(known.words)] = 0
+                hit = known.words[at] == different[missing]
+                size[missing[hit]] = known.size[at[hit]]
+                ids.append(known.ids[spread(known.begin[at[hit]], known.size[at[hit]])[0]])
+                places.append(missing[hit])
+                missing = missing[~hit]
+            if turn == 0 and len(missing):
+                data = t.data.tobytes()
+                self._learn(different[missing], [data[a:b].decode() for a, b in zip(
+                    start[first[missing]].tolist(), end[first[missing]].tolist(), strict=True)])
+        # The ids lie in the order in which the tables had the words.
+        order = np.concatenate([*places, np.empty(0, np.int64)]).astype(np.int64)
+        begin = np.empty(len(first), np.int64)
+        begin[order] = np.cumsum(size[order]) - size[order]
+        flat = np.concatenate([*ids, np.empty(0, f"<u{self.width}")])
+        ends = np.concatenate([[0], np.cumsum(size[word])])
+        return (flat[spread(begin[word], size[word])[0]],
+                ends[np.searchsorted(owner, np.arange(len(t) + 1))])
 
 
 @lru_cache(maxsize=1)
@@ -108,10 +153,9 @@ def _framer(tokenizer: str, end_id: int) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
-                ids, begin = encoder.encode(part.column("text"))
-                end = np.array([end_id], np.uint32)
+            for part, column in slices(batch, batch.column("text")):
+                ids, begin = encoder.encode(texts(column))
+                end = np.array([end_id], ids.dtype)
                 records = [frame(key, np.concatenate([ids[a:b], end]), encoder.width)
                            for key, a, b in zip(part.column("doc_id").to_pylist(), begin[:-1],
                                                 begin[1:], strict=True)]
