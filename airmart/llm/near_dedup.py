@@ -113,8 +113,7 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` whose texts share at least ``threshold`` of their different runs."""
-    by_id = docs.repartition("doc_id")  # both joins read the same shuffle
-    side = [by_id.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
+    side = [docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
     return (pairs.join(side[1], "b").join(side[0], "a").select("a", "b", "text_a", "text_b")
             .mapInArrow(_similarity, "a bigint, b bigint, similarity double")
             .where(F.col("similarity") >= threshold))
