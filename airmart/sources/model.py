@@ -88,17 +88,17 @@ class AirlineModel:
         """The table with one copy of each row."""
         return self._once(name, self.raw(name))
 
-    def _once(self, name: str, df: DataFrame) -> DataFrame:
-        """One copy of each row, with the rows spread by the first column of the key.
+    def _once(self, name: str, df: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """One copy of each row, with the rows spread by the column of the next join.
 
-        The next join is on that column, so the shuffle that brings copies together
-        serves it too.
+        That is the first column of the key unless ``spread_by`` names another.  The
+        shuffle that brings copies together then serves the join too.
         """
         if name not in REPEAT_KEYS or self.clean_input:
             return df
-        return df.repartition(REPEAT_KEYS[name][0]).distinct()
+        return df.repartition(spread_by or REPEAT_KEYS[name][0]).distinct()
 
-    def table(self, name: str, *columns: str) -> DataFrame:
+    def table(self, name: str, *columns: str, spread_by: str | None = None) -> DataFrame:
         """The key and ``columns`` of a table, one copy of each row.
 
         Rows that agree on the key are copies, so the distinct projection has
@@ -110,7 +110,8 @@ class AirlineModel:
         if not columns:
             return self.clean(name)
         key = REPEAT_KEYS.get(name, ())
-        return self._once(name, self.raw(name).select(*dict.fromkeys([*key, *columns])))
+        rows = self.raw(name).select(*dict.fromkeys([*key, *columns]))
+        return self._once(name, rows, spread_by)
 
     def keys(self, name: str) -> DataFrame:
         """Key values of a table, repeats kept: enough for semi- and anti-joins."""
@@ -152,7 +153,7 @@ class AirlineModel:
 
     @cached_property
     def ticket_owners(self) -> DataFrame:
-        return self.table("tickets", "book_ref", "passenger_id")
+        return self.table("tickets", "book_ref", "passenger_id", spread_by="book_ref")
 
     @cached_property
     def ticket_people(self) -> DataFrame:
