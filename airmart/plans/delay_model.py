@@ -35,17 +35,21 @@ EFFECTS = (
 PRIOR = 100.0
 
 
-def with_features(flights: DataFrame) -> DataFrame:
-    return flights.withColumns({
-        "departure_hour": F.hour("scheduled_departure"),
-        "departure_weekday": F.dayofweek("scheduled_departure"),
-    })
-
-
-def training_rows(flights: DataFrame) -> DataFrame:
+def with_features(flights: DataFrame, airports: DataFrame | None = None) -> DataFrame:
+    """Hour and weekday of departure, on the airport's own clock where ``airports`` are given."""
+    departure = F.col("scheduled_departure")
+    if airports is not None:
+        zones = airports.select(F.col("airport_code").alias("departure_airport"), "timezone")
+        flights = flights.join(zones, "departure_airport", "left")
+        departure = F.convert_timezone(F.lit("UTC"), F.coalesce("timezone", F.lit("UTC")), departure)
+    return flights.withColumns({"departure_hour": F.hour(departure),
+                                "departure_weekday": F.dayofweek(departure)})
+
+
+def training_rows(flights: DataFrame, airports: DataFrame | None = None) -> DataFrame:
     """Arrived flights with an actual arrival, labelled with the arrival delay in minutes."""
     done = flights.where(arrived() & F.col("actual_arrival").isNotNull())
-    return with_features(done).withColumn(
+    return with_features(done, airports).withColumn(
         "delay", fractional_minutes_between("scheduled_arrival", "actual_arrival"))
 
 
@@ -89,10 +93,11 @@ def not_yet_flown(flights: DataFrame) -> DataFrame:
                          & (status.isNull() | (status != "Cancelled")))
 
 
-def arrival_delay_model(flights: DataFrame, prior: float = PRIOR) -> DataFrame:
+def arrival_delay_model(flights: DataFrame, airports: DataFrame | None = None,
+                        prior: float = PRIOR) -> DataFrame:
     """Predicted arrival delay (minutes) and arrival time of every flight not yet flown."""
-    model = fit_delay_model(training_rows(flights), prior)
-    scored = model.contribution(with_features(not_yet_flown(flights)))
+    model = fit_delay_model(training_rows(flights, airports), prior)
+    scored = model.contribution(with_features(not_yet_flown(flights), airports))
     return scored.select(
         "flight_id", "flight_no", "departure_airport", "arrival_airport", "aircraft_code",
         "scheduled_departure", "scheduled_arrival", "predicted_delay_minutes",
@@ -102,4 +107,5 @@ def arrival_delay_model(flights: DataFrame, prior: float = PRIOR) -> DataFrame:
 
 
 def run_arrival_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return arrival_delay_model(load_model(spark, source_dir).flights)
+    m = load_model(spark, source_dir)
+    return arrival_delay_model(m.flights, m.airports)

@@ -64,13 +64,13 @@ def legs_per_passenger(tickets: DataFrame, legs: DataFrame) -> DataFrame:
             .groupBy("passenger_id").agg(F.sum("legs").alias("legs")))
 
 
-def approx_frequent_passengers(tickets: DataFrame, legs: DataFrame, share: float = 0.0005,
-                               eps: float = 0.0001) -> DataFrame:
+def approx_frequent_passengers(tickets: DataFrame, legs: DataFrame,
+                               share: float = 0.0005) -> DataFrame:
     """Passengers holding at least ``share`` of all legs.
 
     Counts are exact (a combinable count per passenger), so every passenger
     at or above ``share * N`` is reported, none below it, and each reported
-    count is exact; ``eps`` bounds the error a sketch-based variant may make.
+    count is exact.
     """
     counts = legs_per_passenger(tickets, legs)
     total = counts.agg(F.sum("legs")).scalar()

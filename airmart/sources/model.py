@@ -180,7 +180,12 @@ class AirlineModel:
 
 def load_model(spark: SparkSession, source_dir: str, fmt: str = "parquet",
                strict: bool = True) -> AirlineModel:
-    """Open the airline tables stored as ``<source_dir>/<table>.<fmt>``."""
+    """Open the airline tables stored as ``<source_dir>/<table>.<fmt>``.
+
+    A source ``catalog:<database>`` opens clean catalog tables; see :func:`catalog_model`.
+    """
+    if source_dir.startswith("catalog:"):
+        return catalog_model(spark, source_dir.removeprefix("catalog:"))
     return AirlineModel(spark, source_dir, fmt, strict)
 
 
