@@ -26,12 +26,12 @@ DROPPED_TAGS = frozenset("""aside button dialog embed footer form head iframe in
 noscript object script select style svg template textarea title""".split())
 
 #: Names in class, id or role that mark what surrounds an article.
-DROPPED_NAMES = frozenset("""ad ads adsense advert advertisement adverts advertorial alert banner
+DROPPED_NAMES = frozenset("""ad adbox ads adsense adslot adunit advert advertisement adverts advertorial alert banner
 breadcrumb breadcrumbs captcha comment commentlist comments complementary consent contentinfo
-cookie cookies dialog discussion disqus footer gdpr login menu modal nav navbar navigation
+cookie cookies dialog disclaimer discussion disqus feedback footer gdpr login menu modal nav navbar navigation
 newsletter notice notices notification overlay pagination pager paywall popup promo promoted
-promotion recommended related replies respond search share sharing sidebar signup skip social
-sponsor sponsored subscribe subscription teaser toolbar widget""".split())
+promotion recommended related replies reply respond responses search share sharing sidebar signup
+skip social sponsor sponsored subscribe subscription teaser toc toolbar topbar widget""".split())
 
 #: Names that mark a site's header, but inside an article the header of the article.
 HEADER_NAMES = frozenset(("header", "masthead"))
@@ -57,32 +57,38 @@ _NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 class PageParser(HTMLParser):
     """Collects the text blocks of a page and the hashes of its boxes.
 
-    ``blocks`` has (text, in article or not) for all that is not deleted; ``boxes`` has
-    the hash of each box that holds text.  Boxes whose hash is in ``templates`` are cut.
+    ``blocks`` has (text, place) for all that is not deleted, where the place is 2 in an
+    article, 1 in the main part of the page and 0 elsewhere; ``boxes`` has the hash of
+    each box that holds text.  Boxes whose hash is in ``templates`` are cut.
     """
 
     def __init__(self, templates: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.templates = templates
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, int]] = []
         self.boxes: list[int] = []
         self.seen: list[str] = []  # tags and texts in page order, to hash subtrees
         self.text: list[str] = []
-        self.dropped = self.article = 0
-        # Open elements: tag, whether it is dropped, whether it is an article, and how many
+        self.dropped = 0
+        # Open elements: tag, whether it is dropped, the place of its text, and how many
         # entries ``seen`` and ``blocks`` had at its start.
-        self.open: list[tuple[str, bool, bool, int, int]] = []
+        self.open: list[tuple[str, bool, int, int, int]] = []
+
+    @property
+    def place(self) -> int:
+        return self.open[-1][2] if self.open else 0
 
     def _unwanted(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("html", "body", "main"):
             return False
-        if tag in DROPPED_TAGS or tag == "header" and not self.article or "hidden" in attrs:
+        if (tag in DROPPED_TAGS or tag == "header" and not self.place or "hidden" in attrs
+                or re.search(r"display\s*:\s*none", attrs.get("style") or "")):
             return True
         before = ""
         for value in (attrs.get("class"), attrs.get("id"), attrs.get("role")):
             for name in map(str.lower, _NAME.findall(value or "")):
                 if before not in LAYOUT_NAMES and (
-                        name in DROPPED_NAMES or name in HEADER_NAMES and not self.article):
+                        name in DROPPED_NAMES or name in HEADER_NAMES and not self.place):
                     return True
                 before = name
             before = ""
@@ -94,15 +100,14 @@ class PageParser(HTMLParser):
         if text:
             self.seen.append(text)
             if not self.dropped:
-                self.blocks.append((text, self.article > 0))
+                self.blocks.append((text, self.place))
 
     def _close(self, index: int) -> None:
         """End the open elements from ``index`` on."""
         self.flush()
         while len(self.open) > index:
-            tag, dropped, article, seen, blocks = self.open.pop()
+            tag, dropped, _, seen, blocks = self.open.pop()
             self.dropped -= dropped
-            self.article -= article
             if tag in BOXES and len(self.seen) > seen + 1:
                 box = xxh3_64_intdigest("\0".join(self.seen[seen:])) >> 1
                 self.boxes.append(box)
@@ -126,11 +131,10 @@ class PageParser(HTMLParser):
                     break
         if tag in VOID:
             return
-        article = tag == "article" and not unwanted
-        self.open.append((tag, unwanted, article, len(self.seen), len(self.blocks)))
+        place = 2 if tag == "article" else 1 if tag == "main" or named.get("role") == "main" else 0
+        self.open.append((tag, unwanted, max(place, self.place), len(self.seen), len(self.blocks)))
         self.seen.append(f"<{tag}>")
         self.dropped += unwanted
-        self.article += article
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -152,14 +156,14 @@ class PageParser(HTMLParser):
 def parse(html: str | None, templates: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
     """The main text of a page, its blocks apart by an empty line, and the hashes of its boxes.
 
-    If a page marks an article, its main text is in there.
+    If a page marks an article, its main text is in there, or else in its main part.
     """
     page = PageParser(templates)
     page.feed(html or "")
     page.close()
     page._close(0)
-    inside = [text for text, article in page.blocks if article]
-    return "\n\n".join(inside or [text for text, _ in page.blocks]), page.boxes
+    best = max((place for _, place in page.blocks), default=0)
+    return "\n\n".join(text for text, place in page.blocks if place == best), page.boxes
 
 
 def _boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,8 @@ def test_article_without_its_surroundings():
 
 def test_pages_without_article_and_malformed_pages():
     assert text("<body><div id=siteMenu>x</div><div>A<div>B</div>C</div></p></div>D") == "A\n\nB\n\nC\n\nD"
+    assert text("""<div>Top</div><div role="main"><header><h1>Title</h1></header><p>Body
+      <p style="display: none">Hidden</div><p>Bottom""") == "Title\n\nBody"
     assert text("plain &lt;text&gt;") == "plain <text>"
     assert text("<p>open <i>never closed <table><tr><td>1<td>2") == "open never closed\n\n1\n\n2"
     assert text("<head><meta charset=x><body>seen") == "seen"
