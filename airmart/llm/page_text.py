@@ -20,6 +20,8 @@ from xxhash import xxh3_64_intdigest
 
 MIN_PAGES = 5
 MIN_SHARE = 0.005
+HOST_PARTS = 32
+"""Tasks that share the pages of one host."""
 
 #: Elements that never hold article text.
 DROPPED_TAGS = frozenset("""aside button dialog embed footer form head iframe input menu nav
@@ -224,8 +226,12 @@ def main_texts(pages: DataFrame, **thresholds: float) -> DataFrame:
     its own markup alone, and repeated pages get a row each.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    pages = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
-    return (pages.join(site_templates(pages, **thresholds), "host", "left")
+    part = F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).cast("int")
+    pages = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"),
+                         part.alias("part"))
+    templates = site_templates(pages, **thresholds).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return (pages.join(templates, ["host", "part"], "left")
             .mapInArrow(_texts, pages.select("page_id", "url", F.lit("").alias("text")).schema))
 
 
