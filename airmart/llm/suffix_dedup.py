@@ -2,7 +2,7 @@
 
 A passage is repeated if its ``length`` bytes also start anywhere else in the corpus.
 Comparing all suffixes of a corpus is out of reach, but repetitive text has few different
-phrases.  Where the hash of eight bytes is the smallest within ``REACH`` bytes, it triggers
+phrases.  Where the hash of 16 bytes is the smallest within ``REACH`` bytes, it triggers
 the end of a phrase; equal passages are thus cut into equal phrases, wherever they stand.
 
 1. Dictionary: the surroundings of each trigger are named by a hash and counted.  A passage
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from airmart.llm.textscan import Texts, group_sizes, slices, spread, texts
 from airmart.session import run_location, shared_dir
 
-GRAM = 8
+GRAM = 16
 REACH = 32
 LENGTH = 400
 
@@ -44,7 +44,7 @@ def _smallest(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def triggers(t: Texts, reach: int = REACH) -> np.ndarray:
-    """Positions whose eight bytes hash lowest within ``reach`` on either side.
+    """Positions whose next 16 bytes hash lowest within ``reach`` on either side.
 
     They depend on those bytes alone: none lies nearer than that to an end of its text.
     Of equal hashes the first counts, so a short pattern over and over triggers nothing.
@@ -52,11 +52,13 @@ def triggers(t: Texts, reach: int = REACH) -> np.ndarray:
     n = len(t.data) - GRAM + 1
     if n <= 2 * reach:
         return np.empty(0, np.int64)
-    grams = np.empty(n, np.uint64)
-    for k in range(GRAM):
-        part = t.data[k:k + (n - k + GRAM - 1) // GRAM * GRAM]
-        grams[k::GRAM] = part[:len(part) // GRAM * GRAM].view("<u8")
-    hashes = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+    halves = np.empty(n + 8, np.uint64)
+    for k in range(8):
+        part = t.data[k:]
+        halves[k::8] = part[:len(part) // 8 * 8].view("<u8")
+    hashes = halves[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= halves[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
     side = _smallest(hashes, reach)
     middle = hashes[reach:n - reach]
     found = np.flatnonzero((middle < side[:len(middle)]) & (middle <= side[reach + 1:])) + reach
