@@ -10,7 +10,7 @@ and the exact share of common runs decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,10 @@ BANDS = 20
 ROWS = 5
 """Registers per band: at a similarity of 0.8, one pair in 2,800 agrees in no band."""
 
+GROUP_TEXTS = 512
+GROUP_RUNS = 1 << 18
+"""About how many texts, and runs in all of them, are half of what one group compares."""
+
 _ID_BITS = np.uint64((1 << 24) - 1)
 
 
@@ -89,9 +93,10 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs, keys = band_keys(texts(column))
             offsets = np.concatenate([[0], np.cumsum(np.where(runs > 0, BANDS, 0))])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("same"), pa.ListArray.from_arrays(
-                    pa.array(offsets, pa.int32()), pa.array(keys[runs > 0].ravel()))],
-                ["doc_id", "same", "bands"])
+                [part.column("doc_id"), part.column("same"), pa.array(runs, pa.int64()),
+                 pa.ListArray.from_arrays(
+                     pa.array(offsets, pa.int32()), pa.array(keys[runs > 0].ravel()))],
+                ["doc_id", "same", "runs", "bands"])
 
 
 def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +124,88 @@ def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
             .where(F.col("similarity") >= threshold))
 
 
+def common_runs(column: pa.Array) -> np.ndarray:
+    """How many different runs each text shares with each other one, and has, on the diagonal."""
+    batch, n, owners, found = pa.RecordBatch.from_arrays([column], ["text"]), 0, [], []
+    for _, piece in slices(batch, column):
+        owner, shingle = shingles(texts(piece))
+        first = np.unique(mix(shingle + owner.astype(np.uint64)), return_index=True)[1]
+        owners.append(owner[first] + n)
+        found.append(shingle[first])
+        n += len(piece)
+    owner = np.concatenate(owners)
+    _, size, group = group_sizes(np.concatenate(found))
+    shared = size > 1
+    common = np.diag(np.bincount(owner[~shared[group]], minlength=n)).astype(np.float32)
+    # A column for each run that several texts have; the product counts those in common.
+    place = np.where(shared, np.cumsum(shared) - 1, -1)[group]
+    order = np.argsort(place)
+    owner, place = owner[order], place[order]
+    for low in range(0, int(shared.sum()), 1024):
+        a, b = np.searchsorted(place, [low, low + 1024])
+        has = np.zeros((n, 1024), np.float32)
+        has[owner[a:b], place[a:b] - low] = 1
+        common += has @ has.T
+    return common
+
+
+def _joined(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    def compare(group: pa.Table) -> pa.Table:
+        names, label = np.unique(np.asarray(group.column("component")), return_inverse=True)
+        before = label
+        if len(names) > 1:
+            common = common_runs(pa.concat_arrays(group.column("text").chunks)).astype(np.float64)
+            runs = common.diagonal()
+            linked = common / (runs[:, None] + runs - common) >= threshold
+            linked |= label[:, None] == label
+            while True:
+                least = np.where(linked, label, len(names)).min(1)
+                if (least == label).all():
+                    break
+                label = least
+        moved = label != before
+        return pa.table({"src": names[before[moved]], "dst": names[label[moved]]})
+
+    return compare
+
+
+def links_in_buckets(members: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """Components ``src, dst`` that some pair of texts in a common bucket links.
+
+    ``members`` has ``band, node, runs, component``.  Every two texts of a bucket that are in
+    different components are compared.  A large bucket is dealt into parts, and each two
+    parts meet in a group of their own, so that no task holds more than a group.
+    """
+    # The first leader has met all others, so a bucket of two is settled.  Buckets with the
+    # same members are compared once.
+    mixed = (members.groupBy("band").agg(
+        F.count("*").alias("n"), F.sum("runs").alias("runs"),
+        F.bit_xor(F.xxhash64("node")).alias("content"),
+        (F.min("component") != F.max("component")).alias("mixed"))
+        .where("mixed and n > 2").groupBy("n", "runs", "content").agg(F.min("band").alias("band"))
+        .select("band", F.ceil(F.greatest(F.col("n") / GROUP_TEXTS, F.col("runs") / GROUP_RUNS))
+                .cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
+    groups = (members.join(mixed, "band").withColumn("part", part)
+              .withColumn("other", F.explode(others))
+              .select("band", F.least("part", "other").alias("low"),
+                      F.greatest("part", "other").alias("high"), "node", "component"))
+    return (groups.join(candidates.withColumnRenamed("doc_id", "node"), "node")
+            .groupBy("band", "low", "high")
+            .applyInArrow(_joined(threshold), "src bigint, dst bigint").distinct())
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after joining those that ``src, dst`` links."""
+    merged = connected_components(
+        labels.select(F.col("component").alias("node")).distinct(), links).select(
+            F.col("node").alias("component"), F.col("component").alias("merged"))
+    return labels.join(merged, "component").select(
+        "node", F.col("merged").alias("component")).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id`` for every document; the class is its smallest ``doc_id``.
 
@@ -126,19 +213,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     more, directly or through others.  A null text is alone; texts without words are only
     ever equal.  Rows with the same ``doc_id`` and text count once more, as copies.
 
-    Copies are first reduced to one row per text.  Inside a band's bucket every text is
-    compared with one leader, not with all others, so a bucket of any size costs as much
-    as its rows.  Texts that no comparison has joined meet other leaders in further rounds,
-    until the last round finds no new link.
+    Copies are first reduced to one row per text.  Inside a band's bucket every text is first
+    compared with one leader, not with all others, so a large group of near-duplicates costs
+    as much as its rows.  Texts that no comparison has joined meet other leaders in further
+    rounds, until a round finds no new link.  In buckets that are still not one component,
+    all texts of different components are then compared.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     same = F.coalesce(F.sha2("text", 256), F.concat(F.lit("null "), F.col("doc_id")))
     banded = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), same.alias("same"), "text") \
-        .mapInArrow(_banded, "doc_id bigint, same string, bands array<bigint>").checkpoint()
+        .mapInArrow(_banded, "doc_id bigint, same string, runs bigint, bands array<bigint>").checkpoint()
     first = banded.groupBy("same").agg(F.min("doc_id").alias("node"),
+                                       F.any_value("runs").alias("runs"),
                                        F.any_value("bands").alias("bands")).checkpoint()
-    rows = first.select("node", F.explode("bands").alias("band"))
+    rows = first.select("node", "runs", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = rows.join(shared, "band").checkpoint()
     nodes = buckets.select("node").distinct()
@@ -164,21 +253,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         pairs = pairs.checkpoint()
         links = verified(pairs, candidates, threshold).select("a", "b").checkpoint()
         if links.isEmpty():
-            if turn or pairs.isEmpty():
-                break
-        else:
-            joined = (links.join(labels.select(F.col("node").alias("a"),
-                                               F.col("component").alias("src")), "a")
-                      .join(labels.select(F.col("node").alias("b"),
-                                          F.col("component").alias("dst")), "b"))
-            merged = connected_components(
-                labels.select(F.col("component").alias("node")).distinct(),
-                joined.select("src", "dst")).select(F.col("node").alias("component"),
-                                                    F.col("component").alias("merged"))
-            labels = labels.join(merged, "component").select(
-                "node", F.col("merged").alias("component")).checkpoint()
+            break
+        joined = (links.join(labels.select(F.col("node").alias("a"),
+                                           F.col("component").alias("src")), "a")
+                  .join(labels.select(F.col("node").alias("b"),
+                                      F.col("component").alias("dst")), "b"))
+        labels = _merged(labels, joined.select("src", "dst"))
         tried = pairs if tried is None else tried.unionByName(pairs)
         turn += 1
+    links = links_in_buckets(buckets.join(labels, "node"), candidates, threshold).checkpoint()
+    if not links.isEmpty():
+        labels = _merged(labels, links)
     classes = first.join(labels, "node", "left").select(
         "same", F.coalesce("component", "node").alias("class_id"))
     return banded.join(classes, "same").select("doc_id", "class_id")

@@ -58,6 +58,23 @@ def test_edited_copies_against_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(found.values()))
 
 
+def test_pairs_inside_a_group_just_below_the_limit(spark, monkeypatch):
+    # All texts fill in one form and are about 0.75 alike; a few pairs share some of their own part.
+    form, texts = prose(50, 260), {}
+    for i in range(240):
+        own = prose(1000 + i, 40)
+        if i % 12 == 1:
+            own = " ".join(texts[i - 1].split()[260:270]) + " " + prose(1000 + i, 30)
+        texts[i] = f"{form} {own}"
+    expected = classes_by_hand(texts)
+    assert 210 < len(set(expected.values())) < 240
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    for size in (near_dedup.GROUP_TEXTS, 50):
+        monkeypatch.setattr(near_dedup, "GROUP_TEXTS", size)
+        found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+        assert found == expected
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(3)
     a, b = rng.integers(1, 9, 60).astype(float), rng.integers(0, 9, 60).astype(float)
