@@ -14,6 +14,10 @@ the end of a phrase; equal passages are thus cut into equal phrases, wherever th
 
 Every name stands for the place of a phrase or passage in the corpus order: suffixes with
 the same name would be neighbours there for ``length`` bytes, which is all that is asked.
+
+Passages can also be found by their number of words, however few bytes those have.  Each run
+of so many words is known by the lowest hash of the short runs inside it; only where such a
+hash occurs again are the runs themselves counted.
 """
 
 from __future__ import annotations
@@ -25,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.llm.textscan import Texts, group_sizes, slices, spread, texts
+from airmart.llm.textscan import Texts, group_sizes, mix, slices, spread, texts
 from airmart.session import run_location, shared_dir
 
 GRAM = 16
 REACH = 32
 LENGTH = 400
+ANCHOR_WORDS = 12
 
 
 def _smallest(values: np.ndarray, size: int) -> np.ndarray:
@@ -209,6 +214,85 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def anchors(t: Texts, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and anchor of every run of ``words`` words, and the word of each anchor.
+
+    The anchor is the lowest hash of the shorter runs inside.  All places that have it count,
+    so equal runs have equal anchors in different places, even where they overlap.
+    """
+    short = min(ANCHOR_WORDS, words)
+    start, _, owner = t.words
+    size, n = words - short + 1, len(start) - words + 1
+    if n <= 0:
+        nothing = np.empty(0, np.int64)
+        return nothing, nothing.view(np.uint64), nothing
+    hashes = np.full(len(start) - short + 1, ~np.uint64(0))
+    at, found = t.windows(short)
+    hashes[at] = found
+    lowest = _smallest(hashes, size)
+    whole = owner[:n] == owner[words - 1:]
+    # A place is an anchor if it is the lowest of some run, thus of the run with the highest lowest.
+    high = np.full(len(hashes) + size - 1, ~np.uint64(0))
+    high[size - 1:size - 1 + n][whole] = ~lowest[whole]
+    places = np.flatnonzero(~_smallest(high, size) == hashes)
+    return np.flatnonzero(whole), lowest[whole], places
+
+
+def _named_anchors(words: int) -> Callable:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, column in slices(batch, batch.column("text")):
+                t = texts(column)
+                _, _, places = anchors(t, words)
+                first, name = t.windows(min(ANCHOR_WORDS, words))
+                chosen = np.isin(first, places)
+                key, _ = _rows(part, t, t.words[0][first[chosen]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(name[chosen].view(np.int64)), key], ["name", "key"])
+
+    return scan
+
+
+def _named_runs(words: int) -> Callable:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, column in slices(batch, batch.column("text")):
+                t = texts(column)
+                start, end, owner = t.words
+                first, anchor, _ = anchors(t, words)
+                lists = part.column("anchors")
+                again = np.asarray(lists.flatten(), np.int64).view(np.uint64)
+                text = np.repeat(np.arange(len(part)), np.asarray(lists.value_lengths()))
+                keep = np.isin(mix(anchor + owner[first].astype(np.uint64)),
+                               mix(again + text.astype(np.uint64)))
+                first, name = first[keep], t.windows(words)[1][keep]
+                key, at = _rows(part, t, start[first])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(name.view(np.int64)), key, pa.array(at, pa.int32()),
+                     pa.array(at + end[first + words - 1] - start[first], pa.int32())],
+                    ["name", "key", "first", "end"])
+
+    return scan
+
+
+def repeated_runs(docs: DataFrame, words: int) -> DataFrame:
+    """Runs of ``words`` words that also stand anywhere else: ``key, first, end`` in bytes.
+
+    ``docs`` is as for :func:`repeated_passages`.  The kind of space between words doesn't matter.
+    """
+    found = docs.mapInArrow(_named_anchors(words), "name bigint, key bigint")
+    often = found.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    marks = (found.join(often, "name").groupBy(F.col("key").alias("marked"))
+             .agg(F.collect_set("name").alias("anchors")))
+    folder = run_location(docs.sparkSession, "word-runs")
+    schema = "name bigint, key bigint, first int, end int"
+    (docs.join(marks, F.col("key") == F.col("marked")).mapInArrow(_named_runs(words), schema)
+     .write.parquet(folder))
+    runs = docs.sparkSession.read.schema(schema).parquet(folder)
+    twice = runs.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    return runs.join(twice, "name").select("key", "first", "end")
+
+
 def _cut(text: bytes, starts: list[dict], length: int) -> tuple[bytes, int]:
     """The text without the repeated passages, and how many stretches they formed."""
     kept, at, spans = [], 0, 0
@@ -220,7 +304,8 @@ def _cut(text: bytes, starts: list[dict], length: int) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), spans
 
 
-def _without_repeats(docs: DataFrame, length: int, decode: bool) -> DataFrame:
+def _without_repeats(docs: DataFrame, length: int, decode: bool,
+                     words: int | None = None) -> DataFrame:
     """``doc`` with the other columns, ``rest`` of each text, ``n_bytes, n_removed, n_spans``."""
     shared_dir(docs.sparkSession)
     # The last two readers of the texts share one shuffle of them.
@@ -228,7 +313,11 @@ def _without_repeats(docs: DataFrame, length: int, decode: bool) -> DataFrame:
         F.struct(*(c for c in docs.columns if c != "text")).alias("doc"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("key"),
         "text").repartition("key")
-    spans = (repeated_passages(docs, length).groupBy(F.col("key").alias("cut"))
+    found = repeated_passages(docs, length)
+    if words:
+        found = found.unionByName(repeated_runs(docs, words).select(
+            "key", "first", (F.col("end") - length).alias("last")))
+    spans = (found.groupBy(F.col("key").alias("cut"))
              .agg(F.collect_list(F.struct("first", "last")).alias("starts")))
     kind = pa.string() if decode else pa.binary()
 
@@ -270,12 +359,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "doc.doc_id", "rest", "n_bytes", "n_removed", "n_spans")
 
 
-def cut_documents(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def cut_documents(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """The documents without their repeated passages, and with all other columns as they were.
 
+    With ``words``, passages of at least so many words go too if they have fewer bytes.
     Characters that lost some of their bytes go too.  ``n_chars``, if there, is counted anew.
     """
-    cut = _without_repeats(docs, length, True)
+    cut = _without_repeats(docs, length, True, words)
     columns = {c: F.col("doc").getField(c) for c in docs.columns if c != "text"}
     columns["text"] = F.col("rest")
     if "n_chars" in columns:

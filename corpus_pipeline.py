@@ -25,8 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove long passages that documents still have in common."""
-    return suffix_dedup.cut_documents(docs)
+    """Remove passages of over 50 words, or of 400 bytes, that documents still have in common."""
+    return suffix_dedup.cut_documents(docs, words=51)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

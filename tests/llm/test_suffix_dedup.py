@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from airmart.llm import suffix_dedup
 from tests.llm.conftest import COLUMNS, document, prose
 
@@ -55,3 +56,22 @@ def test_documents_keep_their_columns(spark, odd_docs, no_docs):
     assert rows[16].text == "x" * 399 and rows[13].key == "k"
     assert rows[9].text == "" and rows[9].n_chars == 0  # stands twice in the table
     assert suffix_dedup.cut_documents(no_docs).count() == 0
+
+
+def test_passages_of_many_short_words(spark):
+    rng, texts = random.Random(5), []
+    passage = [f"{rng.randrange(26 ** 2):x}" for _ in range(80)]
+    for i in range(40):
+        size, at = rng.choice([49, 50, 51, 52, 70]), rng.randrange(10)
+        texts.append([*prose(i, 20).split(), *passage[at:at + size], *prose(i + 500, 20).split()])
+    texts += [["la"] * 52, ["lo"] * 51, ["a", "b", "c"] * 18, prose(900, 51).split(), []]
+    seen = Counter(tuple(t[i:i + 51]) for t in texts for i in range(len(t) - 50))
+    expected = []
+    for t in texts:
+        gone = {k for i in range(len(t) - 50) if seen[tuple(t[i:i + 51])] > 1 for k in range(i, i + 51)}
+        expected.append([w for k, w in enumerate(t) if k not in gone])
+    assert 0 < sum(map(len, expected)) < sum(map(len, texts))
+    docs = spark.createDataFrame([document(i, " ".join(t)) for i, t in enumerate(texts)], COLUMNS)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    found = {r.doc_id: r.text.split() for r in cut.collect()}
+    assert [found[i] for i in range(len(texts))] == expected
