@@ -4,8 +4,10 @@ A document is the weighted set of its runs of five words.  Each run draws the ar
 of a Poisson process, seeded by the run and as fast as its weight, into random registers
 of the signature; every register keeps the run that came first.  Two registers agree
 with the probability Jaccard similarity of the sets, and drawing ends as soon as no later
-arrival can win a register.  Documents that agree in a band of registers are candidates,
-and the exact share of common runs decides.
+arrival can win a register.  A second signature gives all runs the same weight, so that
+its registers agree with the plain Jaccard similarity, however often a run is repeated.
+Documents that agree in a band of registers of either are candidates, and the exact share
+of common runs decides.
 """
 
 from __future__ import annotations
@@ -73,29 +75,40 @@ def signatures(owner: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int,
     return (first & _ID_BITS).reshape(n, registers)
 
 
-def band_keys(t: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The number of different runs of each text, and one key per band."""
+def band_keys(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of different runs of each text, and the text and key of each of its bands.
+
+    A text that repeats a run has the bands of two signatures: by weight and by plain sets.
+    Without repeats the two are the same.
+    """
     owner, shingle = shingles(t)
     first, count, _ = group_sizes(mix(shingle + owner.astype(np.uint64)))
     owner, shingle = owner[first], shingle[first]
-    # Repeats count less and less, so that a text isn't known by its most repeated line alone.
-    found = signatures(owner, shingle, 1 + np.log(count), len(t), BANDS * ROWS)
-    found = found.reshape(len(t), BANDS, ROWS)
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(t), 1))
+    runs = np.bincount(owner, minlength=len(t))
+    repeats = np.bincount(owner[count > 1], minlength=len(t)) > 0
+    again = repeats[owner]
+    place = np.cumsum(repeats) - 1
+    found = np.concatenate([
+        signatures(owner, shingle, np.ones(len(owner)), len(t), BANDS * ROWS)[runs > 0],
+        # Repeats count less and less, so that a text isn't known by its most repeated line alone.
+        signatures(place[owner[again]], shingle[again], 1 + np.log(count[again]),
+                   int(repeats.sum()), BANDS * ROWS)]).reshape(-1, BANDS, ROWS)
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(found), 1))
     for row in range(ROWS):
         keys = mix(keys + found[:, :, row])
-    return np.bincount(owner, minlength=len(t)), keys.view(np.int64)
+    text = np.repeat(np.concatenate([np.flatnonzero(runs), np.flatnonzero(repeats)]), BANDS)
+    order = np.argsort(text, kind="stable")
+    return runs, text[order], keys.ravel()[order].view(np.int64)
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, column in slices(batch, batch.column("text")):
-            runs, keys = band_keys(texts(column))
-            offsets = np.concatenate([[0], np.cumsum(np.where(runs > 0, BANDS, 0))])
+            runs, text, keys = band_keys(texts(column))
+            offsets = np.searchsorted(text, np.arange(len(part) + 1))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("same"), pa.array(runs, pa.int64()),
-                 pa.ListArray.from_arrays(
-                     pa.array(offsets, pa.int32()), pa.array(keys[runs > 0].ravel()))],
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys))],
                 ["doc_id", "same", "runs", "bands"])
 
 
@@ -227,7 +240,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = banded.groupBy("same").agg(F.min("doc_id").alias("node"),
                                        F.any_value("runs").alias("runs"),
                                        F.any_value("bands").alias("bands")).checkpoint()
-    rows = first.select("node", "runs", F.explode("bands").alias("band"))
+    rows = first.select("node", "runs", F.explode(F.array_distinct("bands")).alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = rows.join(shared, "band").checkpoint()
     nodes = buckets.select("node").distinct()

@@ -75,6 +75,17 @@ def test_pairs_inside_a_group_just_below_the_limit(spark, monkeypatch):
         assert found == expected
 
 
+def test_texts_that_differ_in_repeats_alone(spark):
+    # The second text of each pair says a third of the first one 200 times.
+    texts = {}
+    for i in range(0, 60, 2):
+        texts[i] = prose(i, 90)
+        texts[i + 1] = texts[i] + " " + " ".join([" ".join(texts[i].split()[:30])] * 200)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == classes_by_hand(texts) == {i: i - i % 2 for i in texts}
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(3)
     a, b = rng.integers(1, 9, 60).astype(float), rng.integers(0, 9, 60).astype(float)
