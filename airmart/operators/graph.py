@@ -2,18 +2,18 @@
 
 Each round is one join of the frontier with the edge list and one anti-join
 with what is already known, so every round is a distributed shuffle job.
-The rounds are as many as the longest shortest path (the graph's diameter),
-not as many as the edges.  Every round's new rows are checkpointed to the
-shared checkpoint folder: that keeps the plan short and lets a lost executor
-be replaced without recomputing earlier rounds.
+A search takes as many rounds as its longest shortest path; components take
+about log2 of that, because linked nodes fall together.  Every round's new rows
+are checkpointed to the shared checkpoint folder: that keeps the plan short and
+lets a lost executor be replaced without recomputing earlier rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airmart.session import shared_dir
+from airmart.session import shared_dir, stored
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -51,25 +51,53 @@ def shortest_hops(edges: DataFrame, sources: DataFrame, src: str = "src", dst: s
     return result.select("source", "node", F.col("hops").cast("int").alias("hops"))
 
 
+def contract(links: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Move every node onto the first of itself and its neighbours.
+
+    ``links`` has both directions of each edge as ``src, dst``.  Returns the moves,
+    ``node, to``, and the links between nodes that are still apart.  "First" is the
+    smallest node in the first two turns, when a group around its smallest node falls
+    together at once.  Later it is a random order, new after every second turn: a chain
+    halves each time, whatever the order of its nodes, and so does any other shape or better.
+    """
+    def rank(c: str | Column) -> Column:
+        return F.col(c) if turn < 2 else F.xxhash64(F.lit(turn // 2), c)
+
+    near = links.groupBy("src").agg(F.min_by("dst", rank("dst")).alias("near"))
+    moves = stored(near.select(
+        F.col("src").alias("node"),
+        F.when(rank("near") < rank("src"), F.col("near")).otherwise(F.col("src")).alias("to")), "moves")
+    ends = [moves.select(F.col("node").alias(end), F.col("to").alias(f"{end}_to"))
+            for end in ("src", "dst")]
+    apart = (links.join(ends[0], "src").join(ends[1], "dst")
+             .select(F.col("src_to").alias("src"), F.col("dst_to").alias("dst"))
+             .where("src != dst").distinct())
+    return moves, stored(apart, "links")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                          src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node connected to it, ignoring direction.
 
-    Minimum-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; it stops when no label changes.
+    Linked nodes fall together turn by turn (:func:`contract`) until no link is left.  Both
+    nodes and links shrink by about half each turn, so a chain of n nodes takes about
+    log2(n) + 2 turns and all turns together move a few times the edges.  The moves are
+    then followed back to the original nodes.  Both ends of every edge must be in ``nodes``.
     """
-    shared_dir(nodes.sparkSession)
-    links = undirected(edges, src, dst).checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint(eager=True)
-    while True:
-        offered = (labels.join(links.withColumnRenamed(src, "node"), "node")
-                   .select(F.col(dst).alias("node"), "label"))
-        updated = (labels.unionByName(offered).groupBy("node")
-                   .agg(F.min("label").alias("label"))
-                   .join(labels.select("node"), "node", "left_semi")).checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node") \
-            .where(F.col("label") != F.col("_old"))
-        if changed.isEmpty():
-            return updated.select(F.col("node").alias(node), F.col("label").alias("component"))
-        labels = updated
+    links = stored(undirected(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+                              .where("src != dst")), "links")
+    history = []
+    while not links.isEmpty():
+        moves, links = contract(links, len(history))
+        history.append(moves)
+    alone = nodes.select(F.col(node).alias("node")).distinct()
+    if not history:
+        return alone.select(F.col("node").alias(node), F.col("node").alias("component"))
+    labels = history.pop().withColumnRenamed("to", "root")
+    while history:
+        labels = (history.pop().join(labels.withColumnRenamed("node", "to"), "to", "left")
+                  .select("node", F.coalesce("root", "to").alias("root")))
+    labels = stored(labels, "labels")
+    smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return (alone.join(labels.join(smallest, "root").select("node", "component"), "node", "left")
+            .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component")))

@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for.  All timestamps are wall-clock values
 # (TIMESTAMP_NTZ), so the session zone only matters for LTZ conversions; UTC
@@ -62,3 +62,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_location(spark: SparkSession, name: str) -> str:
     """A fresh location under the shared folder for one run's output tables."""
     return f"{shared_dir(spark)}/airmart-runs/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to a fresh table of this run.
+
+    Like a checkpoint this cuts the lineage, and it also tells Spark the true size.  A
+    checkpoint keeps the estimate, which multiplies with every join of a long loop.
+    """
+    location = run_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
