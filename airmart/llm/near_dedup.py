@@ -12,44 +12,28 @@ of common runs decides.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.llm.textscan import Texts, group_sizes, mix, slices, texts
-from airmart.operators.graph import connected_components
-from airmart.session import run_location, shared_dir
+from airmart.llm.linking import groups_in_buckets, parity_bits
+from airmart.llm.textscan import Texts, mix, slices, texts
+from airmart.session import shared_dir, stored
 
 SHINGLE_WORDS = 5
 BANDS = 20
 ROWS = 5
 """Registers per band: at a similarity of 0.8, one pair in 2,800 agrees in no band."""
 
-GROUP_TEXTS = 512
-GROUP_RUNS = 1 << 18
-"""About how many texts, and runs in all of them, are half of what one group compares."""
+UNNAMED = 1 << 61
+"""Documents without an id are named by numbers from here on."""
 
 _ID_BITS = np.uint64((1 << 24) - 1)
 
 
-def shingles(t: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of each run of five words; a shorter text is one run of all its words."""
-    start, end, owner = t.words
-    first, window = t.windows(SHINGLE_WORDS)
-    count = np.bincount(owner, minlength=len(t))
-    short = np.flatnonzero((count > 0) & (count < SHINGLE_WORDS))
-    begin = (np.cumsum(count) - count)[short]
-    whole = np.zeros(len(short), np.uint64)
-    for k in range(SHINGLE_WORDS - 1):
-        has = count[short] > k
-        word = begin[has] + k
-        whole[has] = mix(whole[has] + t.hashes(start[word], end[word]))
-    return np.concatenate([owner[first], short]), np.concatenate([window, whole])
-
-
 def signatures(owner: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int,
                registers: int) -> np.ndarray:
     """A row of ``registers`` item ids for each of ``n`` sets of different, weighted items.
@@ -75,15 +59,13 @@ def signatures(owner: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int,
     return (first & _ID_BITS).reshape(n, registers)
 
 
-def band_keys(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of different runs of each text, and the text and key of each of its bands.
+def band_keys(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The number of different runs of each text, the text and key of each of its bands, and parity bits.
 
     A text that repeats a run has the bands of two signatures: by weight and by plain sets.
     Without repeats the two are the same.
     """
-    owner, shingle = shingles(t)
-    first, count, _ = group_sizes(mix(shingle + owner.astype(np.uint64)))
-    owner, shingle = owner[first], shingle[first]
+    owner, shingle, count = t.shingle_sets(SHINGLE_WORDS)
     runs = np.bincount(owner, minlength=len(t))
     repeats = np.bincount(owner[count > 1], minlength=len(t)) > 0
     again = repeats[owner]
@@ -98,18 +80,18 @@ def band_keys(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys = mix(keys + found[:, :, row])
     text = np.repeat(np.concatenate([np.flatnonzero(runs), np.flatnonzero(repeats)]), BANDS)
     order = np.argsort(text, kind="stable")
-    return runs, text[order], keys.ravel()[order].view(np.int64)
+    return runs, text[order], keys.ravel()[order].view(np.int64), parity_bits(owner, shingle, runs)
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, column in slices(batch, batch.column("text")):
-            runs, text, keys = band_keys(texts(column))
+            runs, text, keys, bits = band_keys(texts(column))
             offsets = np.searchsorted(text, np.arange(len(part) + 1))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("same"), pa.array(runs, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys))],
-                ["doc_id", "same", "runs", "bands"])
+                [part.column("doc_id"), part.column("node"), part.column("same"), pa.array(runs, pa.int64()),
+                 bits, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys))],
+                ["doc_id", "node", "same", "size", "bits", "bands"])
 
 
 def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +99,8 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, column in slices(batch, batch.column("text_a")):
             sets = []
             for side in (column, part.column("text_b")):
-                owner, shingle = shingles(texts(side))
-                key = np.unique(mix(shingle + owner.astype(np.uint64)), return_index=True)
-                sets.append((key[0], owner[key[1]]))
+                owner, shingle, _ = texts(side).shingle_sets(SHINGLE_WORDS)
+                sets.append((mix(shingle + owner.astype(np.uint64)), owner))
             (a, owner_a), (b, owner_b) = sets
             common = np.bincount(owner_a[np.isin(a, b)], minlength=len(part))
             either = (np.bincount(owner_a, minlength=len(part))
@@ -130,93 +111,46 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` whose texts share at least ``threshold`` of their different runs."""
-    side = [docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
+    """The pairs ``a, b`` whose texts share at least ``threshold`` of their different runs.
+
+    ``docs`` has ``node, text``.  Only the texts of the pairs leave the scan.
+    """
+    ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
+    needed = docs.join(ends.distinct(), "node", "left_semi")
+    side = [needed.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
     return (pairs.join(side[1], "b").join(side[0], "a").select("a", "b", "text_a", "text_b")
             .mapInArrow(_similarity, "a bigint, b bigint, similarity double")
-            .where(F.col("similarity") >= threshold))
-
-
-def common_runs(column: pa.Array) -> np.ndarray:
-    """How many different runs each text shares with each other one, and has, on the diagonal."""
-    batch, n, owners, found = pa.RecordBatch.from_arrays([column], ["text"]), 0, [], []
-    for _, piece in slices(batch, column):
-        owner, shingle = shingles(texts(piece))
-        first = np.unique(mix(shingle + owner.astype(np.uint64)), return_index=True)[1]
-        owners.append(owner[first] + n)
-        found.append(shingle[first])
-        n += len(piece)
-    owner = np.concatenate(owners)
-    _, size, group = group_sizes(np.concatenate(found))
-    shared = size > 1
-    common = np.diag(np.bincount(owner[~shared[group]], minlength=n)).astype(np.float32)
-    # A column for each run that several texts have; the product counts those in common.
-    place = np.where(shared, np.cumsum(shared) - 1, -1)[group]
-    order = np.argsort(place)
-    owner, place = owner[order], place[order]
-    for low in range(0, int(shared.sum()), 1024):
-        a, b = np.searchsorted(place, [low, low + 1024])
-        has = np.zeros((n, 1024), np.float32)
-        has[owner[a:b], place[a:b] - low] = 1
-        common += has @ has.T
-    return common
-
-
-def _joined(threshold: float) -> Callable[[pa.Table], pa.Table]:
-    def compare(group: pa.Table) -> pa.Table:
-        names, label = np.unique(np.asarray(group.column("component")), return_inverse=True)
-        before = label
-        if len(names) > 1:
-            common = common_runs(pa.concat_arrays(group.column("text").chunks)).astype(np.float64)
-            runs = common.diagonal()
-            linked = common / (runs[:, None] + runs - common) >= threshold
-            linked |= label[:, None] == label
-            while True:
-                least = np.where(linked, label, len(names)).min(1)
-                if (least == label).all():
-                    break
-                label = least
-        moved = label != before
-        return pa.table({"src": names[before[moved]], "dst": names[label[moved]]})
-
-    return compare
-
-
-def links_in_buckets(members: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """Components ``src, dst`` that some pair of texts in a common bucket links.
-
-    ``members`` has ``band, node, runs, component``.  Every two texts of a bucket that are in
-    different components are compared.  A large bucket is dealt into parts, and each two
-    parts meet in a group of their own, so that no task holds more than a group.
-    """
-    # The first leader has met all others, so a bucket of two is settled.  Buckets with the
-    # same members are compared once.
-    mixed = (members.groupBy("band").agg(
-        F.count("*").alias("n"), F.sum("runs").alias("runs"),
-        F.bit_xor(F.xxhash64("node")).alias("content"),
-        (F.min("component") != F.max("component")).alias("mixed"))
-        .where("mixed and n > 2").groupBy("n", "runs", "content").agg(F.min("band").alias("band"))
-        .select("band", F.ceil(F.greatest(F.col("n") / GROUP_TEXTS, F.col("runs") / GROUP_RUNS))
-                .cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
-    groups = (members.join(mixed, "band").withColumn("part", part)
-              .withColumn("other", F.explode(others))
-              .select("band", F.least("part", "other").alias("low"),
-                      F.greatest("part", "other").alias("high"), "node", "component"))
-    return (groups.join(candidates.withColumnRenamed("doc_id", "node"), "node")
-            .groupBy("band", "low", "high")
-            .applyInArrow(_joined(threshold), "src bigint, dst bigint").distinct())
-
-
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The components after joining those that ``src, dst`` links."""
-    merged = connected_components(
-        labels.select(F.col("component").alias("node")).distinct(), links).select(
-            F.col("node").alias("component"), F.col("component").alias("merged"))
-    return labels.join(merged, "component").select(
-        "node", F.col("merged").alias("component")).checkpoint()
+            .where(F.col("similarity") >= threshold).select("a", "b").distinct())
+
+
+def _same() -> Column:
+    """What equal texts have in common; a null text has only its document."""
+    return F.coalesce(F.sha2("text", 256), F.concat_ws(" ", F.lit("null"), F.col("doc_id")))
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """``doc_id, node, text``: a document without an id is named by its text, above all usual ids."""
+    by_text = F.lit(3 * UNNAMED // 2) + F.shiftright(F.xxhash64("text"), 3)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").select(
+        "doc_id", F.coalesce("doc_id", by_text).alias("node"), "text")
+
+
+def _classes(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id, same``, and ``same, node, class_id`` for every different text."""
+    shared_dir(docs.sparkSession)
+    named = _named(docs)
+    banded = stored(named.select("doc_id", "node", _same().alias("same"), "text").mapInArrow(
+        _banded, "doc_id bigint, node bigint, same string, size bigint, bits binary, bands array<bigint>"),
+        "bands")
+    # Copies are reduced to one row per text.
+    sets = stored(banded.groupBy("same").agg(
+        F.min("node").alias("node"), *(F.any_value(c).alias(c) for c in ("size", "bits", "bands"))), "sets")
+    rows = sets.select("node", "size", F.explode(F.array_distinct("bands")).alias("key"))
+    shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    labels = groups_in_buckets(stored(rows.join(shared, "key"), "buckets"), sets.select("node", "size", "bits"),
+                               threshold, lambda pairs: verified(pairs, named.select("node", "text"), threshold))
+    return banded.select("doc_id", "same"), sets.select("same", "node").join(labels, "node", "left").select(
+        "same", "node", F.coalesce("component", "node").alias("class_id"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -224,69 +158,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Equal texts share a class, and so do texts linked by a similarity of ``threshold`` or
     more, directly or through others.  A null text is alone; texts without words are only
-    ever equal.  Rows with the same ``doc_id`` and text count once more, as copies.
-
-    Copies are first reduced to one row per text.  Inside a band's bucket every text is first
-    compared with one leader, not with all others, so a large group of near-duplicates costs
-    as much as its rows.  Texts that no comparison has joined meet other leaders in further
-    rounds, until a round finds no new link.  In buckets that are still not one component,
-    all texts of different components are then compared.
+    ever equal.  Rows with the same ``doc_id`` and text count once more, as copies; different
+    texts should not share an id.  A class whose documents all lack an id has a number from
+    ``UNNAMED`` on, which its texts decide.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    same = F.coalesce(F.sha2("text", 256), F.concat(F.lit("null "), F.col("doc_id")))
-    banded = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), same.alias("same"), "text") \
-        .mapInArrow(_banded, "doc_id bigint, same string, runs bigint, bands array<bigint>").checkpoint()
-    first = banded.groupBy("same").agg(F.min("doc_id").alias("node"),
-                                       F.any_value("runs").alias("runs"),
-                                       F.any_value("bands").alias("bands")).checkpoint()
-    rows = first.select("node", "runs", F.explode(F.array_distinct("bands")).alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = rows.join(shared, "band").checkpoint()
-    nodes = buckets.select("node").distinct()
-    kept = run_location(spark, "near-duplicate-texts")
-    (docs.select("doc_id", "text").join(nodes.withColumnRenamed("node", "doc_id"), "doc_id",
-                                        "left_semi").write.parquet(kept))
-    candidates = spark.read.parquet(kept)
-
-    labels = nodes.withColumn("component", F.col("node")).checkpoint()
-    tried, turn = None, 0
-    while True:
-        # The smallest document leads each bucket at first, so that most of a group is
-        # joined through one leader; later a random one does.
-        order = F.col("component") if turn == 0 else F.xxhash64(F.lit(turn), "band", "node")
-        members = buckets.join(labels, "node")
-        leaders = members.groupBy("band").agg(
-            F.min_by(F.struct("node", "component"), F.struct(order, "node")).alias("leader"))
-        pairs = (members.join(leaders, "band").where("component != leader.component")
-                 .select(F.least("node", "leader.node").alias("a"),
-                         F.greatest("node", "leader.node").alias("b")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        links = verified(pairs, candidates, threshold).select("a", "b").checkpoint()
-        if links.isEmpty():
-            break
-        joined = (links.join(labels.select(F.col("node").alias("a"),
-                                           F.col("component").alias("src")), "a")
-                  .join(labels.select(F.col("node").alias("b"),
-                                      F.col("component").alias("dst")), "b"))
-        labels = _merged(labels, joined.select("src", "dst"))
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        turn += 1
-    links = links_in_buckets(buckets.join(labels, "node"), candidates, threshold).checkpoint()
-    if not links.isEmpty():
-        labels = _merged(labels, links)
-    classes = first.join(labels, "node", "left").select(
-        "same", F.coalesce("component", "node").alias("class_id"))
-    return banded.join(classes, "same").select("doc_id", "class_id")
+    rows, classes = _classes(docs, threshold)
+    return rows.join(classes, "same").select("doc_id", "class_id")
 
 
 def keep_one(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each group of near-duplicates, the one that names the class."""
-    heads = near_duplicates(docs, threshold).where("doc_id = class_id").select("doc_id").distinct()
-    return (docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .select(docs.columns))
+    heads = _classes(docs, threshold)[1].where("node = class_id").select("same", "node")
+    inner = docs.select(F.struct(*docs.columns).alias("row"), _same().alias("same"), F.col("doc_id").alias("id"))
+    return (inner.join(heads, "same").where(f"id = node or id is null and node >= {UNNAMED}").dropDuplicates(["same"])
+            .select(*(F.col("row").getField(c).alias(c) for c in docs.columns)))
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

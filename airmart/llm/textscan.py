@@ -115,6 +115,26 @@ class Texts:
         first = np.flatnonzero(owner[:n] == owner[size - 1:])
         return first, total[first]
 
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Text and hash of each run of ``size`` words; a shorter text is one run of all its words."""
+        start, end, owner = self.words
+        first, window = self.windows(size)
+        count = np.bincount(owner, minlength=len(self))
+        short = np.flatnonzero((count > 0) & (count < size))
+        begin = (np.cumsum(count) - count)[short]
+        whole = np.zeros(len(short), np.uint64)
+        for k in range(size - 1):
+            has = count[short] > k
+            word = begin[has] + k
+            whole[has] = mix(whole[has] + self.hashes(start[word], end[word]))
+        return np.concatenate([owner[first], short]), np.concatenate([window, whole])
+
+    def shingle_sets(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, hash and number of repeats of each different run of ``size`` words."""
+        owner, item = self.shingles(size)
+        first, count, _ = group_sizes(mix(item + owner.astype(np.uint64)))
+        return owner[first], item[first], count
+
 
 def texts(column: pa.Array) -> Texts:
     """The texts of an Arrow string column; a null counts as an empty text."""

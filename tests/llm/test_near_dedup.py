@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
-from airmart.llm import near_dedup
+from airmart.llm import linking, near_dedup
 from airmart.llm.textscan import mix
 from tests.llm.conftest import document, prose
 
@@ -69,8 +69,8 @@ def test_pairs_inside_a_group_just_below_the_limit(spark, monkeypatch):
     expected = classes_by_hand(texts)
     assert 210 < len(set(expected.values())) < 240
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
-    for size in (near_dedup.GROUP_TEXTS, 50):
-        monkeypatch.setattr(near_dedup, "GROUP_TEXTS", size)
+    for size in (linking.GROUP_SETS, 50):
+        monkeypatch.setattr(linking, "GROUP_SETS", size)
         found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
         assert found == expected
 
@@ -96,3 +96,12 @@ def test_signatures_estimate_probability_jaccard():
     found = near_dedup.signatures(owner, np.concatenate([items, items[b > 0]]),
                                   np.concatenate([a, b[b > 0]]), 2, 20_000)
     assert abs((found[0] == found[1]).mean() - exact) < 0.015
+
+
+def test_documents_without_ids(spark):
+    texts = [(None, prose(1)), (None, prose(1) + " more"), (7, prose(2)), (None, prose(2)), (None, None), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    found = near_dedup.near_duplicates(docs)
+    assert found.count() == 6 and found.select("class_id").distinct().count() == 3
+    kept = sorted((r.doc_id or 0, r.text or "") for r in near_dedup.keep_one(docs).collect())
+    assert len(kept) == 3 and kept[0] == (0, "") and kept[1][1].startswith(prose(1)) and kept[2] == (7, prose(2))
