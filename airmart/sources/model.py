@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmart.sources.schemas import FLIGHT_TAILS, REPEAT_KEYS, TABLE_SCHEMAS
+from airmart.sources.schemas import REPEAT_KEYS, SIDE_SCHEMAS, TABLE_SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     column fails loudly instead of turning into a column of NULLs.  Only a
     file footer is read for that check.
     """
-    schema = FLIGHT_TAILS if name == "flight_tails" else TABLE_SCHEMAS[name]
+    schema = (TABLE_SCHEMAS | SIDE_SCHEMAS)[name]
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")

@@ -45,8 +45,12 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "ticket_flights": TICKET_FLIGHTS,
 }
 
-# Which aircraft flies a flight; delivered beside the model, not part of it.
-FLIGHT_TAILS = _struct(("flight_id", T.LongType()), ("tail_number", _S))
+# Delivered beside the model, not part of it: which aircraft flies a flight, and the
+# flights of the shuttle fleet with their aircraft.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "flight_tails": _struct(("flight_id", T.LongType()), ("tail_number", _S)),
+    "shuttle_flights": T.StructType([*FLIGHTS.fields, T.StructField("tail_number", _S)]),
+}
 
 # Tables whose extracts may carry exact repeated rows, with their keys.  Rows
 # that agree on the key are copies of each other, so the distinct rows of any

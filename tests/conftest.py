@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("airports", "aircrafts", "seats", "flights", "bookings", "tickets", "ticket_flights",
-          "flight_tails")
+          "flight_tails", "shuttle_flights")
 
 
 @pytest.fixture(scope="session")
