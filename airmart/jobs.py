@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmart.plans import (airborne, analytics, commercial, copies, delay_model, disruption, estimates, facts,
-                           itineraries, load, mart, network_graph, people, quality, rolling, rotation,
+from airmart.plans import (airborne, analytics, commercial, copies, delay_model, disruption, estimates,
+                           facts, itineraries, load, mart, network_graph, people, quality, rolling, rotation,
                            timetable, views)
 from airmart.plans.reports import bookings, fleet, network, operations, passengers
 from airmart.streaming import departures, revenue

@@ -1,4 +1,4 @@
-"""Breadth-first search and connected components as iterative DataFrame joins.
+"""Breadth-first search, connected components and importance as iterative DataFrame joins.
 
 Each round is one join of the frontier with the edge list and one anti-join
 with what is already known, so every round is a distributed shuffle job.
@@ -10,7 +10,7 @@ lets a lost executor be replaced without recomputing earlier rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airmart.session import shared_dir, stored
@@ -101,3 +101,37 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
     return (alone.join(labels.join(smallest, "root").select("node", "component"), "node", "left")
             .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component")))
+
+
+def importance(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """``node, importance``: the weighted PageRank of every end of the edges ``src, dst, weight``.
+
+    Each round passes every node's importance on along its edges, by weight; nodes without
+    an edge of their own share theirs with all.  A round is one join and one aggregation.  It
+    ends when all later changes, shrinking as the last ones did, add up to less than
+    ``tolerance`` of each value.  The values sum to 1.
+    """
+    weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    total = weights.groupBy("src").agg(F.sum("weight").alias("total"))
+    links = stored(weights.join(total, "src").select(
+        "src", "dst", (F.col("weight") / F.col("total")).alias("share")), "links")
+    nodes = links.select(F.col("src").alias("node"), F.lit(1).alias("leaves")).unionByName(
+        links.select(F.col("dst").alias("node"), F.lit(0).alias("leaves")))
+    nodes = nodes.groupBy("node").agg(F.max("leaves").alias("leaves"))
+    n = nodes.count()
+    ranks = stored(nodes.withColumn("importance", F.lit(1.0 / max(n, 1))), "importance")
+    stuck = F.coalesce(F.sum(F.when(F.col("leaves") == 0, F.col("importance"))), F.lit(0.0)).alias("stuck")
+    change = F.max(F.abs(F.col("importance") / F.col("before") - 1)).alias("change")
+    unpassed, off, shrink = ranks.agg(stuck).first()[0], 1.0, [damping, damping]
+    while n and off * max(shrink) / (1 - max(shrink)) > tolerance:
+        passed = links.join(ranks, F.col("src") == F.col("node")).groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("share") * F.col("importance")).alias("passed"))
+        # What the next round needs to know is measured while the table is written.
+        seen = Observation()
+        ranks = stored(ranks.withColumnRenamed("importance", "before").join(passed, "node", "left").select(
+            "node", "leaves", "before", (F.lit((1 - damping) / n + damping * unpassed / n)
+                                         + damping * F.coalesce("passed", F.lit(0.0))).alias("importance"))
+            .observe(seen, stuck, change), "importance").drop("before")
+        shrink = [shrink[1], min(damping, seen.get["change"] / off)]
+        unpassed, off = seen.get["stuck"], seen.get["change"]
+    return ranks.select("node", "importance")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmart.operators.graph import connected_components, shortest_hops
+from airmart.functions.status import not_cancelled
+from airmart.operators.graph import connected_components, importance, shortest_hops
 from airmart.plans.reports.statements import with_views
 from airmart.sources.model import load_model
 
@@ -56,6 +57,16 @@ def route_network_components(airports: DataFrame, routes: DataFrame) -> DataFram
         F.col("node").alias("city"), "component")
 
 
+def hub_importance(flights_v: DataFrame, damping: float = 0.85) -> DataFrame:
+    """How important each city is as a hub: flights from important cities count for more.
+
+    The weight of a connection is its number of flights that were not cancelled.
+    """
+    edges = flights_v.where(not_cancelled()).where("departure_city != arrival_city").groupBy(
+        F.col("departure_city").alias("src"), F.col("arrival_city").alias("dst")).agg(F.count("*").alias("weight"))
+    return importance(edges, damping).withColumnRenamed("node", "city")
+
+
 def run_cities_reachable_from_origin(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
     return cities_reachable_from_origin(m.flights_view, m.routes_view)
@@ -70,6 +81,10 @@ def run_route_network_components(spark: SparkSession, source_dir: str) -> DataFr
     return route_network_components(m.airports, m.routes_view)
 
 
+def run_hub_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hub_importance(load_model(spark, source_dir).flights_view)
+
+
 _EDGES = """
 WITH RECURSIVE e AS (SELECT DISTINCT departure_city AS s, arrival_city AS d FROM routes
                      WHERE departure_city IS NOT NULL AND arrival_city IS NOT NULL),

@@ -1,13 +1,14 @@
-"""Rotation delays, flights in the air, journeys by timetable and rolling passenger counts."""
+"""Rotation delays, flights in the air, journeys, hubs and rolling passenger counts."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 
-from airmart.plans import airborne, rolling, rotation, timetable
+from airmart.plans import airborne, network_graph, rolling, rotation, timetable
 from airmart.sources.model import load_model
 from airmart.sources.schemas import SIDE_SCHEMAS
 from tests.builders import T0, airport, flight, model
@@ -104,3 +105,30 @@ def test_rolling_passengers_from_kept_days(spark, mid_dir, tmp_dir):
     for day in after:
         exact = len({p for d, p in rows if day - dt.timedelta(days=30) < d <= day})
         assert abs(after[day] - exact) <= 0.05 * exact
+
+
+def test_hub_importance_against_linear_equations(spark, small_dir):
+    def check(flights_v):
+        counts = {}
+        for r in flights_v.collect():
+            if r.status not in (None, "Cancelled") and None not in (r.departure_city, r.arrival_city) \
+                    and r.departure_city != r.arrival_city:
+                pair = r.departure_city, r.arrival_city
+                counts[pair] = counts.get(pair, 0) + 1
+        cities = sorted({c for pair in counts for c in pair})
+        m = np.zeros((len(cities), len(cities)))
+        for (a, b), n in counts.items():
+            m[cities.index(b), cities.index(a)] = n
+        m[:, m.sum(0) == 0] = 1
+        m /= m.sum(0)
+        expected = np.linalg.solve(np.eye(len(m)) - 0.85 * m, np.full(len(m), 0.15 / len(m)))
+        found = {r.city: r.importance for r in network_graph.hub_importance(flights_v).collect()}
+        assert sorted(found) == cities and abs(sum(found.values()) - 1) < 1e-9
+        assert all(abs(found[c] / e - 1) < 1e-3 for c, e in zip(cities, expected, strict=True))
+
+    check(load_model(spark, small_dir).flights_view)
+    # Nothing leaves Gamma; Alpha flies to Beta twice.
+    m = model(spark, airports=[airport("A", "Alpha"), airport("B", "Beta"), airport("C", "Gamma")],
+              flights=[flight(1, "A", "B"), flight(2, "A", "B"), flight(3, "A", "C"), flight(4, "B", "A")])
+    check(m.flights_view)
+    assert network_graph.hub_importance(m.flights_view.where("false")).count() == 0
