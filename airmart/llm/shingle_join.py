@@ -6,9 +6,10 @@ How two such sets find each other depends on their sizes:
 - Small sets enumerate subsets.  For sets of s and t elements the limit asks for a fixed
   number c of common ones, so each writes all its subsets of c elements, and two sets are
   linked just when they write the same one.
-- Large sets are found in inverted lists.  Linked sets share one of their rarest elements,
-  a tenth of each set, so only those are listed.  Rarity comes from a sketch of constant
-  size over all documents; it decides how long the lists are, never what is found.
+- Large sets are found in inverted lists.  Their elements are dealt into a few more groups
+  than linked sets may differ in elements, so two linked sets agree in a whole group.  Each
+  group has a list of the sets that hold it.  Lists of single elements would grow with the
+  documents, as any run of common words does; a group of several is rarely met by chance.
 
 The boundary between the two is where subsets cost more than lists, by the sizes and lists
 of the given documents.
@@ -17,12 +18,12 @@ of the given documents.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,8 @@ PERCENT = 90
 MOST_SMALL = 28
 """Largest set that may enumerate subsets; from 29 elements on, triples would have to be left out."""
 
-CELLS = 1 << 20
-BLOCK = 1 << 10
-"""Counters of the sketch of all runs, and how many of them are added up at a time."""
+SPARE = 2
+"""Groups of elements that may be empty, beyond those that linked sets need."""
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -56,76 +56,71 @@ def least_common(a: int | np.ndarray, b: int | np.ndarray) -> int | np.ndarray:
     return -(-PERCENT * (a + b) // (100 + PERCENT))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(CELLS, np.int64)
-    for batch in batches:
-        for _, column in slices(batch, batch.column("text")):
-            item = lower_texts(column).shingles(SHINGLE_WORDS)[1]
-            total += np.bincount((item & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
-    # Two bytes a cell; a count beyond them is as frequent as any.
-    cells = np.minimum(total, (1 << 16) - 1).astype(np.uint16).reshape(-1, BLOCK)
-    used = np.flatnonzero(cells.any(1))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), pa.array([cells[i].tobytes() for i in used], pa.binary())],
-        ["block", "counts"])
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-            row = np.frombuffer(counts.as_buffer(), np.uint16)
-            total[block] = total.get(block, 0) + row.astype(np.int64)
-    # Powers of two, in quarters, order the runs well enough and fit a byte.
-    ranks = [np.round(4 * np.log2(row + 1)).astype(np.uint8).tobytes() for row in total.values()]
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(ranks, pa.binary())],
-                                     ["block", "ranks"])
-
-
-def frequency_ranks(docs: DataFrame) -> np.ndarray:
-    """How frequent the runs of each cell are among all documents, as ``CELLS`` bytes."""
-    blocks = (docs.select("text").mapInArrow(_counted, "block int, counts binary").repartition("block")
-              .mapInArrow(_added, "block int, ranks binary").collect())
-    ranks = np.zeros((CELLS // BLOCK, BLOCK), np.uint8)
-    for row in blocks:
-        ranks[row.block] = np.frombuffer(row.ranks, np.uint8)
-    return ranks.ravel()
+@lru_cache
+def size_classes(most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest size of each class of sizes up to ``most``, and its number of groups.
 
+    Each class reaches half as far again as the one before.  Classes in which linked sets
+    must be equal have no groups, as equal sets are one already.
+    """
+    edges = [1]
+    while edges[-1] <= most:
+        edges.append(max(edges[-1] + 1, edges[-1] * 3 // 2))
+    top = np.array(edges[1:]) - 1
+    differ = 2 * top * (100 - PERCENT) // (100 + PERCENT)
+    return np.array(edges[:-1]), np.where(differ > 0, differ + 1 + SPARE, 0)
 
-def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
+def element_groups(owner: np.ndarray, item: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The set and key of each list that the sets stand in.
 
-def _described(ranks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = np.frombuffer(ranks.value, np.uint8)
-        for batch in batches:
-            for part, column in slices(batch, batch.column("text")):
-                t = lower_texts(column)
-                owner, item, _ = t.shingle_sets(SHINGLE_WORDS)
-                often = rank[(item & np.uint64(CELLS - 1)).astype(np.int64)]
-                order = np.lexsort((item, often, owner))
-                owner, item, often = owner[order], item[order], often[order]
-                size = np.bincount(owner, minlength=len(t))
-                begin = np.cumsum(size) - size
-                # The sum of scrambled elements names a set, whatever their order.
-                names = [np.concatenate([[np.uint64(0)], np.cumsum(mix(item + np.uint64(k)))]) for k in (1, 2)]
-                same = np.stack([n[begin + size] - n[begin] for n in names], 1)
-                # Linked sets differ in a tenth at most, so they share one of their first few elements.
-                listed = np.where(size > 0, size - -(-PERCENT * size // 100) + 1, 0)
-                first = np.arange(len(item)) - begin[owner] < listed[owner]
-                small = (size <= MOST_SMALL)[owner]
-                scans = np.bincount(owner[first], 2.0 ** (often[first] / 4.0), len(t))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(size, pa.int64()),
-                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(t), [None, pa.py_buffer(
-                         np.ascontiguousarray(same).tobytes())]).cast(pa.binary()),
-                     parity_bits(owner, item, size), pa.array(scans),
-                     _lists(np.concatenate([[0], np.cumsum(listed)]), item[first]),
-                     _lists(np.concatenate([[0], np.cumsum(np.where(size <= MOST_SMALL, size, 0))]), item[small])],
-                    ["doc_id", "size", "same", "bits", "scans", "listed", "items"])
-
-    return describe
+    A pair is found in the class of its larger set, so a set just below a class joins it too.
+    A set with few empty groups agrees in one with elements; the others list empty ones as well.
+    """
+    edges, groups = size_classes(int(size.max(initial=1)) * 100 // PERCENT + 1)
+    own = np.searchsorted(edges, size, "right") - 1
+    largest = np.searchsorted(edges, size * 100 // PERCENT, "right") - 1
+    sets, keys = [], []
+    for step in range(int((largest - own).max(initial=0)) + 1):
+        kind = own + step
+        count = np.where((size > 0) & (kind <= largest), groups[np.minimum(kind, len(groups) - 1)], 0)
+        begin = np.cumsum(count) - count
+        used = count[owner] > 0
+        who, what = owner[used], item[used]
+        place = begin[who] + (mix(what + np.uint64(1)) % count[who].astype(np.uint64)).astype(np.int64)
+        content = np.zeros(int(count.sum()), np.uint64)
+        np.add.at(content, place, mix(what))
+        which = np.repeat(np.arange(len(size)), count)
+        number = (np.arange(len(which)) - begin[which]).astype(np.uint64)
+        empty = np.bincount(place, minlength=len(which)) == 0
+        keep = ~empty | (np.bincount(which[empty], minlength=len(size)) > SPARE)[which]
+        keys.append(mix(content + mix((kind[which].astype(np.uint64) << np.uint64(32)) + number))[keep])
+        sets.append(which[keep])
+    return np.concatenate(sets), np.concatenate(keys)
+
+
+def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
+    order = np.argsort(owner, kind="stable")
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[order].view(np.int64)))
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, column in slices(batch, batch.column("text")):
+            t = lower_texts(column)
+            owner, item, _ = t.shingle_sets(SHINGLE_WORDS)
+            size = np.bincount(owner, minlength=len(t))
+            # The sums of scrambled elements name a set, whatever their order.
+            same = np.zeros((len(t), 2), np.uint64)
+            for k in (0, 1):
+                np.add.at(same[:, k], owner, mix(item + np.uint64(k + 2)))
+            small = (size <= MOST_SMALL)[owner]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(size, pa.int64()),
+                 pa.array([row.tobytes() for row in same], pa.binary()), parity_bits(owner, item, size),
+                 _lists(*element_groups(owner, item, size), len(t)), _lists(owner[small], item[small], len(t))],
+                ["doc_id", "size", "same", "bits", "listed", "items"])
 
 
 def shared_subsets(size: int, boundary: int) -> list[tuple[int, int, int]]:
@@ -213,25 +208,26 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     nothing.  Runs are known by 64-bit hashes.  Repeated rows count as copies; a row without
     a ``doc_id`` is described but linked with nothing.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    ranks = spark.sparkContext.broadcast(frequency_ranks(docs).tobytes())
     found = stored(docs.mapInArrow(
-        _described(ranks), "doc_id bigint, size bigint, same binary, bits binary, scans double, "
-                           "listed array<bigint>, items array<bigint>"), "shingle-sets")
-    columns = ("size", "bits", "scans", "listed", "items")
+        _described, "doc_id bigint, size bigint, same binary, bits binary, listed array<bigint>, "
+                    "items array<bigint>"), "shingle-sets")
     sets = stored(found.where("size > 0 and doc_id is not null").groupBy("same").agg(
-        F.min("doc_id").alias("node"), *(F.any_value(c).alias(c) for c in columns)), "different-sets")
+        F.min("doc_id").alias("node"), *(F.any_value(c).alias(c) for c in ("size", "bits", "listed", "items"))),
+        "different-sets")
     small = sets.where(F.col("size") <= MOST_SMALL)
-    by_size = small.groupBy("size").agg(F.count("*").alias("n"), F.sum("scans").alias("scans")).collect()
-    boundary = best_boundary({r["size"]: (r["n"], r["scans"]) for r in by_size})
-    in_lists = [s for s in range(MOST_SMALL + 1) if not only_small(s, boundary)]
-    listed = sets.where((F.col("size") > MOST_SMALL) | F.col("size").isin(in_lists)).select(
-        F.explode("listed").alias("key"), "node", "size")
+    in_lists = small.select(F.explode("listed").alias("key"), "size")
+    lengths = in_lists.groupBy("key").agg(F.count("*").alias("length"))
+    scans = in_lists.join(lengths, "key").groupBy("size").agg(F.sum("length").alias("scans"))
+    by_size = small.groupBy("size").agg(F.count("*").alias("n")).join(scans, "size", "left").collect()
+    boundary = best_boundary({r["size"]: (r["n"], r["scans"] or 0) for r in by_size})
+    done = [s for s in range(1, boundary + 1) if only_small(s, boundary)]
+    listed = sets.where(~F.col("size").isin(done)).select(F.explode("listed").alias("key"), "node", "size")
     subsets = small.where(F.col("size") <= boundary).select("node", "size", "items").mapInArrow(
         _subsets(boundary), "key bigint, node bigint, size bigint")
-    rows = listed.unionByName(subsets)
+    # One shuffle serves both the count and the join.
+    rows = listed.unionByName(subsets).repartition("key")
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     labels = groups_in_buckets(stored(rows.join(shared, "key"), "buckets"), sets.select("node", "size", "bits"),
                                PERCENT / 100, lambda pairs: verified(pairs, docs))
