@@ -185,7 +185,8 @@ def groups_in_buckets(buckets: DataFrame, sets: DataFrame, threshold: float,
     labels = stored(buckets.select("node").distinct().withColumn("component", F.col("node")), "labels")
     tried, turn = None, 0
     while True:
-        order = F.col("component") if turn == 0 else F.xxhash64(F.lit(turn), "key", "node")
+        # One order for all buckets, so that members of many common buckets share a leader.
+        order = F.col("component") if turn == 0 else F.xxhash64(F.lit(turn), "node")
         members = buckets.join(labels, "node")
         leaders = members.groupBy("key").agg(
             F.min_by(F.struct("node", "component"), F.struct(order, "node")).alias("leader"),
