@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from airmart.plans import (airborne, analytics, commercial, copies, delay_model, disruption, estimates,
-                           facts, itineraries, load, mart, network_graph, people, quality, rolling, rotation,
-                           timetable, views)
+                           facts, itineraries, load, mart, network_graph, people, pseudonyms, quality, rolling,
+                           rotation, timetable, views)
 from airmart.plans.reports import bookings, fleet, network, operations, passengers
 from airmart.streaming import departures, revenue
 
@@ -16,7 +16,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (views, bookings, passengers, network, fleet, operations, mart, quality, analytics,
             itineraries, copies, load, network_graph, estimates, delay_model, commercial,
-            people, disruption, facts, revenue, departures, rotation, airborne, timetable, rolling)
+            people, disruption, facts, revenue, departures, rotation, airborne, timetable, rolling,
+            pseudonyms)
 
 
 def all_jobs() -> dict[str, Job]:
