@@ -47,6 +47,9 @@ ol section table ul""".split())
 BLOCKS = BOXES | frozenset("""address article body caption dd dialog dt figcaption h1 h2 h3 h4 h5 h6
 head hr html legend li main menu option p pre summary tbody td tfoot th thead title tr""".split())
 
+#: A start tag inside one of these ends nothing outside it.
+SCOPES = BOXES | DROPPED_TAGS - BLOCKS
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 #: What the start of an element ends, where its end tag was left out.
@@ -72,6 +75,7 @@ class PageParser(HTMLParser):
         self.seen: list[str] = []  # tags and texts in page order, to hash subtrees
         self.text: list[str] = []
         self.dropped = 0
+        self.hidden = 0  # open inline elements whose text is left out of the block around them
         # Open elements: tag, whether it is dropped, the place of its text, and how many
         # entries ``seen`` and ``blocks`` had at its start.
         self.open: list[tuple[str, bool, int, int, int]] = []
@@ -97,6 +101,8 @@ class PageParser(HTMLParser):
         return False
 
     def flush(self) -> None:
+        if self.hidden:
+            return
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
@@ -106,37 +112,53 @@ class PageParser(HTMLParser):
 
     def _close(self, index: int) -> None:
         """End the open elements from ``index`` on."""
-        self.flush()
+        ended = self.open[index:]
+        self.hidden -= sum(dropped and tag not in BLOCKS for tag, dropped, *_ in ended)
+        if any(tag in BLOCKS for tag, *_ in ended):
+            self.flush()
         while len(self.open) > index:
             tag, dropped, _, seen, blocks = self.open.pop()
-            self.dropped -= dropped
+            self.dropped -= dropped and tag in BLOCKS
             if tag in BOXES and len(self.seen) > seen + 1:
                 box = xxh3_64_intdigest("\0".join(self.seen[seen:])) >> 1
                 self.boxes.append(box)
                 if box in self.templates:
                     del self.blocks[blocks:]
 
+    def _keep_forms(self) -> None:
+        """A form around the article is the page's frame, not something to fill in."""
+        for index, (tag, dropped, *rest) in enumerate(self.open):
+            if tag == "form" and dropped:
+                self.open[index] = (tag, False, *rest)
+                self.dropped -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
         named = dict(attrs)
-        unwanted = self._unwanted(tag, named)
-        if tag not in BLOCKS and not unwanted:
+        unwanted = not self.hidden and self._unwanted(tag, named)
+        if tag not in BLOCKS and (not unwanted or tag in VOID):
             return
-        self.flush()
+        if tag in BLOCKS:
+            self.flush()
         for ended in ("p", *ENDS.get(tag, ())) if tag in BLOCKS else ():
             for index in range(len(self.open) - 1, -1, -1):
                 if self.open[index][0] == ended:
                     self._close(index)
                     break
-                if self.open[index][0] in BOXES:
+                if self.open[index][0] in SCOPES:
                     break
         if tag in VOID:
             return
+        if tag in ("article", "main") and self.place < 2:
+            self._keep_forms()
         place = 2 if tag == "article" else 1 if tag == "main" or named.get("role") == "main" else 0
         self.open.append((tag, unwanted, max(place, self.place), len(self.seen), len(self.blocks)))
         self.seen.append(f"<{tag}>")
-        self.dropped += unwanted
+        if tag in BLOCKS:
+            self.dropped += unwanted
+        else:
+            self.hidden += unwanted
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -152,7 +174,8 @@ class PageParser(HTMLParser):
             self.flush()
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        if not self.hidden:
+            self.text.append(data)
 
 
 def parse(html: str | None, templates: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
@@ -164,6 +187,7 @@ def parse(html: str | None, templates: frozenset[int] = frozenset()) -> tuple[st
     page.feed(html or "")
     page.close()
     page._close(0)
+    page.flush()
     best = max((place for _, place in page.blocks), default=0)
     return "\n\n".join(text for text, place in page.blocks if place == best), page.boxes
 

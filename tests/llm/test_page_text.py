@@ -31,6 +31,19 @@ def test_pages_without_article_and_malformed_pages():
     assert [text(x) for x in (None, "", "  ", "<", "<p></p>")][:3] == ["", "", ""]
 
 
+def test_left_out_words_do_not_end_a_block():
+    assert text("<p>Hello <script>x</script>world<input><button><div>Buy</div></button>!</p>") == "Hello world!"
+    assert text("<p>One <span class=share>Share</span>two<svg/> three") == "One two three"
+    assert text("<p>Never <span class=share>closed</p><p>Next</p>") == "Never\n\nNext"
+    assert text("<div>A<script>1</script><p>B</p><select><option>C</select>D</div>") == "A\n\nB\n\nD"
+
+
+def test_a_form_around_the_page_is_kept():
+    assert text("<form>Log in<article><p>Story<form>Vote</form></article>Send</form>") == "Story"
+    assert text("<form>Log in<input></form><p>Story") == "Story"
+    assert text("<section id=comments><form><article>Reader</article></form></section><p>Story") == "Story"
+
+
 def test_recurring_boxes_are_removed_per_host(spark):
     def page(i: int, host: str) -> tuple:
         box = "<div><p>Our other offers</p></div>"
