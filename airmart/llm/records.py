@@ -82,17 +82,63 @@ class KnownWords:
                           np.concatenate([self.ids, other.ids]))
 
 
+PROBES = ("word", "Word", "12", "...", "don't", "\u00e9t\u00e9", "\u4f60\u597d", "<a>", "_")
+"""Words of different kinds that show what a tokenizer does at white space."""
+
+
+def open_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer in a file, set to encode whole texts and nothing else."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def id_width(tokenizer: Tokenizer) -> int:
+    """The bytes that hold any id of the tokenizer."""
+    return 2 if max(tokenizer.get_vocab().values(), default=0) < 1 << 16 else 4
+
+
+def splits_at_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether the ids of a text are those of its words, so that white space leaves no trace."""
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if any(t.lstrip or t.rstrip or t.content.split() != [t.content]
+           for t in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    alone = {word: ids(word) for word in ("", *PROBES)}
+    return all(ids(f"{a}{space}{b}") == alone[a] + alone[b]
+               for a in alone for b in alone for space in (" ", "  ", "\n", "\t", "\r\n", "\v\f"))
+
+
+class TextEncoder:
+    """Encodes texts whole, which is right for every tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.width = id_width(tokenizer)
+
+    def encode(self, t: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and where those of each text begin and end."""
+        data = t.data.tobytes()
+        found = [np.array(self.tokenizer.encode(data[a:b].decode(), add_special_tokens=False).ids, f"<u{self.width}")
+                 for a, b in zip(t.offsets[:-1].tolist(), t.offsets[1:].tolist(), strict=True)]
+        return (np.concatenate([*found, np.empty(0, f"<u{self.width}")]),
+                np.cumsum([0, *map(len, found)]))
+
+
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that never join words over white space.
+    """Encodes texts word by word, for tokenizers that split at white space and drop it.
 
     Each different word is encoded once and its ids are remembered, as tables whose
     sizes at least double from the last to the first.
     """
 
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.width = id_width(tokenizer)
         self.known: list[KnownWords] = []
 
     def _learn(self, words: np.ndarray, texts_: list[str]) -> None:
@@ -144,9 +190,10 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
+def _encoder(path: str) -> WordEncoder | TextEncoder:
     """The encoder of a Python worker, which serves all its tasks."""
-    return WordEncoder(path)
+    tokenizer = open_tokenizer(path)
+    return WordEncoder(tokenizer) if splits_at_spaces(tokenizer) else TextEncoder(tokenizer)
 
 
 def _framer(tokenizer: str, end_id: int) -> Callable:

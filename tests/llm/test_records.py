@@ -6,6 +6,8 @@ import zlib
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from airmart.llm import records
 from tests.llm.conftest import COLUMNS, document
@@ -37,12 +39,31 @@ def test_words_alone_encode_like_whole_texts(tokenizer):
 
     from airmart.llm.textscan import texts
     lines = ["It's 12% OFF!!  <|endoftext|> Ünïcödé x é", "", "ΣΑΣ a\vb 你好 ... don't"]
-    ids, ends = records.WordEncoder(tokenizer).encode(texts(pa.array(lines)))
+    ids, ends = records.WordEncoder(records.open_tokenizer(tokenizer)).encode(texts(pa.array(lines)))
     coder = Tokenizer.from_file(tokenizer)
     for line, a, b in zip(lines, ends[:-1], ends[1:], strict=True):
         assert ids[a:b].tolist() == coder.encode(line, add_special_tokens=False).ids
 
 
+def test_tokenizers_that_keep_white_space(spark, odd_docs, odd_texts, tokenizer, tmp_dir):
+    assert records.splits_at_spaces(records.open_tokenizer(tokenizer))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coder = records.open_tokenizer(path)
+    assert not records.splits_at_spaces(coder)
+    records.write_records(odd_docs, f"{tmp_dir}/bytes", path, 50256)
+    found = {r.doc_id: r.ids for r in records.read_records(spark, f"{tmp_dir}/bytes").collect()}
+    assert found == {i: [*coder.encode(t or "", add_special_tokens=False).ids, 50256] for i, t in odd_texts.items()}
+
+
+def test_word_pieces_that_join_over_spaces():
+    coder = Tokenizer(WordLevel({"a": 0, "b": 1, "a b": 2, "?": 3}, unk_token="?"))
+    assert not records.splits_at_spaces(coder)
+    coder.pre_tokenizer = WhitespaceSplit()
+    assert records.splits_at_spaces(coder)
+    coder.add_tokens(["a b"])
+    assert not records.splits_at_spaces(coder)
+
+
 def test_no_documents(spark, no_docs, tokenizer, tmp_dir):
     records.write_records(no_docs, f"{tmp_dir}/none", tokenizer, 2)
     assert records.read_records(spark, f"{tmp_dir}/none").count() == 0
