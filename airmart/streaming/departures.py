@@ -5,6 +5,9 @@ per day is a streaming aggregation without a watermark, so a late row still
 updates its own day and nothing is dropped; the state is one row per
 calendar day.  Each micro-batch replaces the small result table with the
 complete counts, which makes the sink idempotent on replay.
+
+A batch starts a task for every partition of the state, however little it reads,
+so files are taken together up to a size and not one by one.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from airmart.functions.status import not_cancelled
 from airmart.session import run_location
 from airmart.sources.schemas import FLIGHTS
 
+BATCH_BYTES = 1 << 30
+"""Size of the files that one micro-batch reads, unless their number is given."""
+
 
 def departures_per_day(flights: DataFrame, source_tz: str = "UTC",
                        report_tz: str = "UTC") -> DataFrame:
@@ -34,13 +40,15 @@ def _replace_table(target: str):
 
 
 def start_departures_stream(spark: SparkSession, source_path: str, target: str, checkpoint: str,
-                            max_files_per_trigger: int | None = 1,
+                            max_files_per_trigger: int | None = None,
                             available_now: bool = True,
                             processing_time: str | None = None) -> StreamingQuery:
     """Start counting from the flight files at ``source_path`` (a folder or a glob)."""
     reader = spark.readStream.schema(FLIGHTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     counts = departures_per_day(reader.parquet(source_path))
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_replace_table(target))
               .option("checkpointLocation", checkpoint))

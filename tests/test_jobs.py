@@ -355,6 +355,15 @@ def test_departures_stream_counts_late_rows_in_their_day(spark, tmp_dir):
     assert got == {dt.date(2026, 5, 1): 5, dt.date(2026, 5, 2): 4, dt.date(2026, 5, 3): 4}
 
 
+def test_departures_stream_reads_small_files_in_one_batch(spark, tmp_dir):
+    rows = [flight(i, sched_dep=dt.datetime(2026, 5, 1 + i % 3, 8)) for i in range(12)]
+    source = _split_files(spark, rows, "flights", f"{tmp_dir}/in", 6, only=set(range(6)))
+    query = departures.start_departures_stream(spark, source, f"{tmp_dir}/counts", f"{tmp_dir}/cp")
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+    assert {r.departures for r in spark.read.parquet(f"{tmp_dir}/counts").collect()} == {4}
+
+
 def test_flights_view_unknown_airport_and_negative_duration(spark):
     aps = [airport("AAA", "A")]
     m = model(spark, airports=aps, flights=[flight(1, "AAA", "QQQ", act_hours=-0.5)])
