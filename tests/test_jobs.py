@@ -364,6 +364,15 @@ def test_departures_stream_reads_small_files_in_one_batch(spark, tmp_dir):
     assert {r.departures for r in spark.read.parquet(f"{tmp_dir}/counts").collect()} == {4}
 
 
+def test_copies_are_found_in_sorted_rows(spark):
+    legs = [leg("t1", 1), leg("t1", 1), leg("t1", 2, None), leg("t1", 2, None), leg("t2", 1)]
+    once = model(spark, ticket_flights=legs).leg_amounts
+    assert sorted((r.ticket_no, r.flight_id, r.amount is None) for r in once.collect()) == [
+        ("t1", 1, False), ("t1", 2, True), ("t2", 1, False)]
+    # No hash table holds the rows of a task.
+    assert "HashAggregate" not in once._jdf.queryExecution().executedPlan().toString()
+
+
 def test_flights_view_unknown_airport_and_negative_duration(spark):
     aps = [airport("AAA", "A")]
     m = model(spark, airports=aps, flights=[flight(1, "AAA", "QQQ", act_hours=-0.5)])
