@@ -96,7 +96,8 @@ def validate_model(m: AirlineModel) -> DataFrame:
     parts = [
         rows("bookings", _checks_by_key(bookings, ["book_ref"], {})),
         rows("tickets", _checks_by_key(
-            tickets.join(_flag(bookings, "book_ref", "_b"), "book_ref", "left"), ["ticket_no"],
+            tickets.select("ticket_no", "book_ref").join(
+                _flag(m.raw("bookings"), "book_ref", "_b"), "book_ref", "left"), ["ticket_no"],
             {"unknown_booking": F.col("_b").isNull()})),
         rows("flights", _checks_by_key(flights_flagged, ["flight_id"], {
             "unknown_airport": F.col("_d").isNull() | F.col("_a").isNull(),
@@ -107,7 +108,7 @@ def validate_model(m: AirlineModel) -> DataFrame:
         })),
         rows("ticket_flights", _checks_by_key(legs, ["ticket_no", "flight_id"],
                                               {"null_amount": F.col("amount").isNull()})),
-        rows("ticket_flights", _legs_without(legs, tickets, "ticket_no", "unknown_ticket")),
+        rows("ticket_flights", _legs_without(legs, m.raw("tickets"), "ticket_no", "unknown_ticket")),
         rows("ticket_flights", _legs_without(legs, flights, "flight_id", "unknown_flight")),
     ]
     out = parts[0]
