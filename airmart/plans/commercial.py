@@ -36,11 +36,10 @@ def booking_lead_time_by_month(bookings: DataFrame, tickets: DataFrame, legs: Da
     The first flight of a booking is the earliest scheduled departure among
     its legs on known flights; bookings without such legs are left out.
     """
-    first_per_ticket = (legs.select("ticket_no", "flight_id")
-                        .join(flights.select("flight_id", "scheduled_departure"), "flight_id")
-                        .groupBy("ticket_no").agg(F.min("scheduled_departure").alias("first")))
-    first_per_booking = (first_per_ticket.join(tickets.select("ticket_no", "book_ref"), "ticket_no")
-                         .groupBy("book_ref").agg(F.min("first").alias("first")))
+    first_per_booking = (legs.select("ticket_no", "flight_id")
+                         .join(tickets.select("ticket_no", "book_ref"), "ticket_no")
+                         .join(flights.select("flight_id", "scheduled_departure"), "flight_id")
+                         .groupBy("book_ref").agg(F.min("scheduled_departure").alias("first")))
     lead = (bookings.select("book_ref", "book_date").join(first_per_booking, "book_ref")
             .withColumn("lead_days", seconds_between("book_date", "first") / F.lit(86400.0)))
     return lead.groupBy(F.trunc("first", "month").alias("month")).agg(
@@ -123,7 +122,7 @@ def run_booking_fare_class_conflicts(spark: SparkSession, source_dir: str) -> Da
 
 def run_booking_lead_time_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return booking_lead_time_by_month(m.table("bookings", "book_date"), m.ticket_owners,
+    return booking_lead_time_by_month(m.table("bookings", "book_date"), m.ticket_holders,
                                       m.leg_keys, m.flights)
 
 
