@@ -169,8 +169,7 @@ def passenger_identity_conflicts(tickets: DataFrame) -> DataFrame:
 
 def booking_total_mismatch(bookings: DataFrame, tickets: DataFrame, legs: DataFrame) -> DataFrame:
     """Bookings whose stored total is NULL or differs from the sum of their legs."""
-    per_ticket = legs.groupBy("ticket_no").agg(F.sum("amount").alias("amount"))
-    per_booking = (per_ticket.join(tickets.select("ticket_no", "book_ref"), "ticket_no")
+    per_booking = (legs.select("ticket_no", "amount").join(tickets.select("ticket_no", "book_ref"), "ticket_no")
                    .groupBy("book_ref").agg(F.sum("amount").alias("legs_total")))
     joined = bookings.join(per_booking, "book_ref", "left").withColumn(
         "legs_total", F.coalesce(F.col("legs_total"), F.lit(0)).cast("decimal(20,2)"))
@@ -263,7 +262,7 @@ def run_passenger_identity_conflicts(spark: SparkSession, source_dir: str) -> Da
 
 def run_booking_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return booking_total_mismatch(m.bookings, m.ticket_owners, m.leg_amounts)
+    return booking_total_mismatch(m.bookings, m.ticket_holders, m.leg_amounts)
 
 
 def run_quarantine_orphan_legs(spark: SparkSession, source_dir: str,
