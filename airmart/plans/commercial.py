@@ -117,7 +117,7 @@ def run_route_economics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_booking_fare_class_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return booking_fare_class_conflicts(m.ticket_owners, m.table("ticket_flights", "fare_conditions"))
+    return booking_fare_class_conflicts(m.ticket_holders, m.table("ticket_flights", "fare_conditions"))
 
 
 def run_booking_lead_time_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
