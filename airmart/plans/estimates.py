@@ -58,10 +58,9 @@ def approx_delay_quantiles_by_airport(flights: DataFrame,
 
 
 def legs_per_passenger(tickets: DataFrame, legs: DataFrame) -> DataFrame:
-    """Distinct legs of each passenger's distinct tickets, tickets known."""
-    per_ticket = legs.groupBy("ticket_no").agg(F.count("*").alias("legs"))
-    return (per_ticket.join(tickets.select("ticket_no", "passenger_id").distinct(), "ticket_no")
-            .groupBy("passenger_id").agg(F.sum("legs").alias("legs")))
+    """Legs of each passenger's known tickets; both tables hold one copy of each row."""
+    return (legs.select("ticket_no").join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
+            .groupBy("passenger_id").agg(F.count("*").alias("legs")))
 
 
 def approx_frequent_passengers(tickets: DataFrame, legs: DataFrame,
@@ -90,7 +89,7 @@ def run_approx_delay_quantiles_by_airport(spark: SparkSession, source_dir: str)
 
 def run_approx_frequent_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return approx_frequent_passengers(m.ticket_owners, m.leg_keys)
+    return approx_frequent_passengers(m.table("tickets", "passenger_id"), m.leg_keys)
 
 
 # Exact values the estimates approximate.
