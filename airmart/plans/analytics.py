@@ -199,10 +199,10 @@ def overbooked_flights(flights: DataFrame, legs: DataFrame, seats: DataFrame) ->
 def top_passengers_by_legs(legs: DataFrame, tickets: DataFrame, flights: DataFrame,
                            k: int = 10) -> DataFrame:
     """Passengers ranking within the top ``k`` by legs on flown flights, ties kept."""
-    per_ticket = (legs.join(flights.where(flown()).select("flight_id"), "flight_id", "left_semi")
-                  .groupBy("ticket_no").agg(F.count("*").alias("legs")))
-    per_person = (per_ticket.join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
-                  .groupBy("passenger_id").agg(F.sum("legs").cast("bigint").alias("legs")))
+    per_person = (legs.select("ticket_no", "flight_id")
+                  .join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
+                  .join(flights.where(flown()).select("flight_id"), "flight_id", "left_semi")
+                  .groupBy("passenger_id").agg(F.count("*").alias("legs")))
     return top_k_with_ties(per_person, "legs", k)
 
 
@@ -282,7 +282,7 @@ def run_overbooked_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_top_passengers_by_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return top_passengers_by_legs(m.leg_keys, m.ticket_owners, m.flights)
+    return top_passengers_by_legs(m.leg_keys, m.ticket_holders, m.flights)
 
 
 def run_repeated_party_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
