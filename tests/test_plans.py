@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from airmart.plans import mart, quality
+from airmart.operators import groups
+from airmart.plans import analytics, mart, quality
 from airmart.plans.reports import bookings
 from airmart.sources.model import load_model
 
@@ -43,3 +44,16 @@ def test_mart_reads_each_large_extract_once(spark, small_dir):
         files = clean.raw(name).inputFiles()
         assert files and not any(small_dir in f for f in files)
         assert clean.clean(name).count() == m.raw(name).distinct().count()
+
+
+def parts_by_size(text: str) -> list[int]:
+    """Numbers of parts that a plan takes from the size of a table."""
+    return [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", text)]
+
+
+@pytest.mark.parametrize("run", [
+    analytics.run_fare_class_revenue_by_month,
+])
+def test_a_larger_table_is_spread_over_more_tasks(spark, small_dir, plan, monkeypatch, run):
+    monkeypatch.setattr(groups, "ROWS_IN_PART", 100)
+    assert min(parts_by_size(plan(run(spark, small_dir))), default=0) > 4
