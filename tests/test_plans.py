@@ -54,6 +54,7 @@ def parts_by_size(text: str) -> list[int]:
 @pytest.mark.parametrize("run", [
     analytics.run_fare_class_revenue_by_month,
     analytics.run_overbooked_flights,
+    bookings.run_repeat_largest_parties,
 ])
 def test_a_larger_table_is_spread_over_more_tasks(spark, small_dir, plan, monkeypatch, run):
     monkeypatch.setattr(groups, "ROWS_IN_PART", 100)
