@@ -55,6 +55,7 @@ def parts_by_size(text: str) -> list[int]:
     analytics.run_fare_class_revenue_by_month,
     analytics.run_overbooked_flights,
     bookings.run_repeat_largest_parties,
+    bookings.run_repeat_largest_parties_by_list,
 ])
 def test_a_larger_table_is_spread_over_more_tasks(spark, small_dir, plan, monkeypatch, run):
     monkeypatch.setattr(groups, "ROWS_IN_PART", 100)
