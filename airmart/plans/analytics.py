@@ -206,16 +206,17 @@ def top_passengers_by_legs(legs: DataFrame, tickets: DataFrame, flights: DataFra
     return top_k_with_ties(per_person, "legs", k)
 
 
-def repeated_party_rosters(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
+def repeated_party_rosters(bookings: DataFrame, tickets: DataFrame, rows: int = 0) -> DataFrame:
     """Passenger lists (multisets) held by two or more bookings, any party size.
 
     Bookings are matched on a combinable hash of their passenger multiset
     first; only bookings whose hash repeats have their list gathered, and the
     exact lists decide.  Counting bookings per list is a combinable count, so
-    a list shared by a third of all bookings is reduced on the map side.
+    a list shared by a third of all bookings is reduced on the map side.  ``rows`` tells about
+    how many tickets there are, if many.
     """
     lists = repeated_multisets(booked_tickets(bookings, tickets), "book_ref", "passenger_id",
-                               "passenger_ids")
+                               "passenger_ids", rows=rows)
     return (lists.groupBy("passenger_ids").agg(F.count("*").alias("bookings"))
             .where(F.col("bookings") >= 2)
             .select("passenger_ids", F.size("passenger_ids").cast("int").alias("party_size"),
@@ -287,7 +288,7 @@ def run_top_passengers_by_legs(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_repeated_party_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     m = load_model(spark, source_dir)
-    return repeated_party_rosters(m.booking_refs, m.ticket_owners)
+    return repeated_party_rosters(m.booking_refs, m.ticket_owners, rows=m.row_count("tickets"))
 
 
 def run_flight_durations_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ def parts_by_size(text: str) -> list[int]:
 
 @pytest.mark.parametrize("run", [
     analytics.run_fare_class_revenue_by_month,
+    analytics.run_repeated_party_rosters,
     analytics.run_overbooked_flights,
     bookings.run_repeat_largest_parties,
     bookings.run_repeat_largest_parties_by_list,
