@@ -7,7 +7,7 @@ import re
 import pytest
 
 from airmart.operators import groups
-from airmart.plans import analytics, mart, quality
+from airmart.plans import analytics, mart, people, quality
 from airmart.plans.reports import bookings
 from airmart.sources.model import load_model
 
@@ -61,3 +61,12 @@ def parts_by_size(text: str) -> list[int]:
 def test_a_larger_table_is_spread_over_more_tasks(spark, small_dir, plan, monkeypatch, run):
     monkeypatch.setattr(groups, "ROWS_IN_PART", 100)
     assert min(parts_by_size(plan(run(spark, small_dir))), default=0) > 4
+
+
+def test_pairs_of_travellers_are_spread_by_their_number(spark, small_dir, plan, monkeypatch):
+    kind, plans = type(spark.range(1)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(groups, "ROWS_IN_PART", 100)
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *a, **k: plans.append(plan(df)) or checkpoint(df, *a, **k))
+    people.run_travel_groups(spark, small_dir)
+    assert re.search(r"hashpartitioning\(src#\d+, dst#\d+, \d+\), REPARTITION_BY_NUM", plans[0])
