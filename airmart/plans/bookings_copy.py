@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airmart.operators.groups import one_copy, spread
 from airmart.sources.jdbc import read_jdbc, time_literal
 from airmart.sources.schemas import TABLE_SCHEMAS
 
@@ -45,11 +46,20 @@ def _create(spark: SparkSession, tables: CopyTables) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {tables.runs} (loaded_at TIMESTAMP_NTZ) USING parquet")
 
 
-def _write_run(rows: DataFrame, name: str, table: str, moment: dt.datetime) -> DataFrame:
-    """Replace the run's partition by one copy of each row and return it as written."""
+def _write_run(rows: DataFrame, name: str, table: str, moment: dt.datetime, key: str,
+               chosen: DataFrame | None = None) -> DataFrame:
+    """Replace the run's partition by one copy of each row and return it as written.
+
+    Only rows whose ``key`` is among the ``chosen`` ones are written, if these are given.  Their
+    number decides how finely the rows are spread.
+    """
+    keys = 0
+    if chosen is not None:
+        keys = chosen.count()
+        rows = rows.join(spread(chosen.select(key), keys, key), key, "left_semi")
     spark = rows.sparkSession
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (loaded_at = {_moment(moment)}) "
-              "SELECT * FROM {rows}", rows=rows.select(*TABLE_SCHEMAS[name].names).distinct())
+              "SELECT * FROM {rows}", rows=one_copy(rows.select(*TABLE_SCHEMAS[name].names), key, keys))
     return spark.table(table).where(f"loaded_at = {_moment(moment)}")
 
 
@@ -80,10 +90,9 @@ def copy_bookings(bookings: DataFrame, tickets: DataFrame, ticket_flights: DataF
         bookings = bookings.where(f"book_date >= {_moment(since)}")
     # Each table is chosen by what was written of the one before, so that the three agree
     # even if the database moves on while it is read.
-    new = _write_run(bookings, "bookings", tables.bookings, moment)
-    new = _write_run(tickets.join(new, "book_ref", "left_semi"), "tickets", tables.tickets, moment)
-    _write_run(ticket_flights.join(new, "ticket_no", "left_semi"), "ticket_flights",
-               tables.ticket_flights, moment)
+    new = _write_run(bookings, "bookings", tables.bookings, moment, "book_ref")
+    new = _write_run(tickets, "tickets", tables.tickets, moment, "book_ref", new)
+    _write_run(ticket_flights, "ticket_flights", tables.ticket_flights, moment, "ticket_no", new)
     spark.sql(f"INSERT INTO {tables.runs} VALUES ({_moment(moment)})")
 
 
@@ -119,26 +128,30 @@ def _finished(spark: SparkSession, tables: CopyTables, name: str) -> DataFrame:
 def copied_bookings(spark: SparkSession, tables: CopyTables) -> DataFrame:
     """The newest version of each booking, when it was read and when it was first seen."""
     newest = F.max_by(F.struct("book_date", "total_amount"), "loaded_at")
-    return (_finished(spark, tables, "bookings").groupBy("book_ref")
+    rows = spark.table(tables.bookings).count()
+    return (spread(_finished(spark, tables, "bookings"), rows, "book_ref").groupBy("book_ref")
             .agg(newest.alias("b"), F.max("loaded_at").alias("loaded_at"), F.min("loaded_at").alias("first_loaded"))
             .select("book_ref", "b.*", "loaded_at", "first_loaded"))
 
 
 def copied_tickets(spark: SparkSession, tables: CopyTables) -> DataFrame:
     """The tickets that each booking had when it was last read."""
-    current = copied_bookings(spark, tables).select("book_ref", "loaded_at")
+    current = spread(copied_bookings(spark, tables).select("book_ref", "loaded_at"),
+                     spark.table(tables.bookings).count(), "book_ref", "loaded_at")
     return spark.table(tables.tickets).join(current, ["book_ref", "loaded_at"], "left_semi")
 
 
 def copied_legs(spark: SparkSession, tables: CopyTables) -> DataFrame:
     """The legs that each ticket had when its booking was last read."""
-    current = copied_tickets(spark, tables).select("ticket_no", "loaded_at")
+    current = spread(copied_tickets(spark, tables).select("ticket_no", "loaded_at"),
+                     spark.table(tables.tickets).count(), "ticket_no", "loaded_at")
     return spark.table(tables.ticket_flights).join(current, ["ticket_no", "loaded_at"], "left_semi")
 
 
 def copy_summary(spark: SparkSession, tables: CopyTables) -> DataFrame:
     """One row per copied booking with its numbers of tickets and legs."""
-    legs = copied_legs(spark, tables).groupBy("ticket_no").agg(F.count("*").alias("legs"))
+    legs = (spread(copied_legs(spark, tables).select("ticket_no"), spark.table(tables.tickets).count(), "ticket_no")
+            .groupBy("ticket_no").agg(F.count("*").alias("legs")))
     counts = (copied_tickets(spark, tables).select("book_ref", "ticket_no").join(legs, "ticket_no", "left")
               .groupBy("book_ref").agg(F.count("*").alias("tickets"), F.sum("legs").alias("legs")))
     return copied_bookings(spark, tables).join(counts, "book_ref", "left").select(

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from airmart.operators import groups
 from airmart.plans import bookings_copy, copies, copy_check, pseudonyms
 from airmart.sources.jdbc import read_jdbc
 from airmart.sources.model import load_model
@@ -60,6 +61,16 @@ def test_incremental_copy_replaces_and_repeats_nothing(spark):
     assert spark.table(names.runs).count() == 3
 
 
+def test_incremental_copy_spreads_many_rows_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_IN_PART", 0.25)
+    names = tables()
+    for day, tables_then in zip(DAYS, states(spark), strict=True):
+        bookings_copy.copy_bookings(*tables_then, day, names)
+    summary = bookings_copy.copy_summary(spark, names)
+    assert "REPARTITION_BY_NUM" in summary._jdf.queryExecution().executedPlan().toString()
+    assert bag(summary.collect()) == bag(EXPECTED)
+
+
 @pytest.mark.parametrize("stop", ["bookings", "tickets", "ticket_flights"])
 @pytest.mark.parametrize("restart_later", [False, True])
 def test_incremental_copy_continues_after_a_stop(spark, monkeypatch, stop, restart_later):
