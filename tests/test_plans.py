@@ -46,6 +46,11 @@ def test_mart_reads_each_large_extract_once(spark, small_dir):
         assert clean.clean(name).count() == m.raw(name).distinct().count()
 
 
+def test_mart_joins_legs_with_tickets_where_they_lie(spark, small_dir, plan):
+    clean, _ = mart.prepare(load_model(spark, small_dir))
+    assert "Exchange" not in plan(clean.leg_amounts.join(clean.ticket_people, "ticket_no"))
+
+
 def parts_by_size(text: str) -> list[int]:
     """Numbers of parts that a plan takes from the size of a table."""
     return [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", text)]
