@@ -8,7 +8,7 @@ import pytest
 
 from airmart.operators import groups
 from airmart.plans import analytics, mart, people, quality
-from airmart.plans.reports import bookings
+from airmart.plans.reports import bookings, passengers
 from airmart.sources.model import load_model
 
 
@@ -51,6 +51,11 @@ def test_mart_joins_legs_with_tickets_where_they_lie(spark, small_dir, plan):
     assert "Exchange" not in plan(clean.leg_amounts.join(clean.ticket_people, "ticket_no"))
 
 
+@pytest.mark.parametrize("run", [passengers.run_lowest_spenders, passengers.run_longest_airborne])
+def test_passengers_are_summed_without_moving_their_contacts(spark, small_dir, plan, run):
+    assert not re.search(r"hashpartitioning\([^)]*contact_data", plan(run(spark, small_dir)))
+
+
 def parts_by_size(text: str) -> list[int]:
     """Numbers of parts that a plan takes from the size of a table."""
     return [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", text)]
